@@ -65,11 +65,15 @@ def training_sums(stats: DataFrame, k: int, d: int) -> DataFrame:
         F.sum("n").cast("bigint").alias("n"),
         # At most K vectors per group: one per contributing fold.
         F.expr(f"aggregate(collect_list(sums), array_repeat(0D, {int(d)}), {_ADD})").alias("sums"),
+        # The class total is an aggregate output, so the per-feature lambda
+        # below reads it instead of re-summing the vector for every element.
+        F.sum(F.aggregate("sums", F.lit(0.0), lambda acc, v: acc + v)).alias("total"),
     )
 
 
 def models_from_sums(sums: DataFrame, smoothings: Sequence[float], d: int) -> DataFrame:
-    """``(k, param_index, smoothing, label, log_prior, log_theta ARRAY<DOUBLE>)``."""
+    """``(k, param_index, smoothing, label, log_prior, log_theta ARRAY<DOUBLE>)``
+    from ``(k, label, n, sums, total)``."""
     grid = F.array(
         *[F.struct(F.lit(i).alias("param_index"), F.lit(float(a)).alias("smoothing")) for i, a in enumerate(smoothings)]
     )
@@ -77,7 +81,7 @@ def models_from_sums(sums: DataFrame, smoothings: Sequence[float], d: int) -> Da
     # At most (K + 1) * G * C rows: the window runs over models, not data.
     total_n = F.sum("n").over(Window.partitionBy("k", "param_index"))
     a = F.col("smoothing")
-    denom = F.aggregate("sums", F.lit(0.0), lambda acc, v: acc + v) + F.lit(float(d)) * a
+    denom = F.col("total") + F.lit(float(d)) * a
     return with_grid.select(
         F.col("k").cast("int").alias("k"),
         F.col("param_index").cast("int").alias("param_index"),

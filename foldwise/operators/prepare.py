@@ -158,15 +158,12 @@ def class_filter(labelled: DataFrame, c: float = 1.0) -> DataFrame:
 _MISSING_CELLS = "size(filter(__x, v -> v IS NULL OR isnan(v)))"
 
 
-def dataset_profile(table: WideTable) -> DataFrame:
+def dataset_profile(spark: SparkSession, table: WideTable) -> DataFrame:
     """Shape, missing cells and class count of a wide table, in one pass.
 
     Missing cells are null or NaN features plus null labels.
     """
-    packed = table.df.selectExpr(
-        quote_ident(table.label_col) + " AS __label",
-        wide_array_expr(table.features, "__x"),
-    )
+    packed = packed_table(spark, table).selectExpr("raw_label AS __label", "x AS __x")
     per_row = packed.selectExpr(
         "__label",
         f"{_MISSING_CELLS} + IF(__label IS NULL, 1, 0) AS __miss",
@@ -191,8 +188,8 @@ def feature_value_check(spark: SparkSession, table: WideTable) -> DataFrame:
     aggregate is combined map-side, so each task ships one partial row per
     feature, whatever the row count.
     """
-    packed = table.df.selectExpr(wide_array_expr(table.features, "__x"))
-    cells = packed.select(F.posexplode("__x").alias("pos", "v"))
+    packed = packed_table(spark, table)
+    cells = packed.select(F.posexplode("x").alias("pos", "v"))
     missing = F.col("v").isNull() | F.isnan("v")
     present = F.when(~missing, F.col("v"))
     stats = cells.groupBy("pos").agg(
@@ -233,77 +230,125 @@ def head_rows(table: WideTable, n: int = 25) -> DataFrame:
 # ---------------------------------------------------------------- assembly
 
 
-def validate_wide(
-    table: WideTable,
-    features: Sequence[str] | None = None,
-    require_non_negative: bool = False,
-    estimator_name: str = "NaiveBayes",
-) -> None:
-    """Fail before any fitting on null labels, null or repeated keys, null or
-    NaN features, and (for naive Bayes) negative features.
+def assemble_features(
+    table: WideTable, encoding: LabelEncoding, features: Sequence[str] | None = None
+) -> DataFrame:
+    """``(row_id BIGINT, label DOUBLE, x ARRAY<DOUBLE>)`` with the features in
+    the given order (table order by default), each widened exactly to double.
 
-    One aggregate pass over the packed features plus one narrow aggregate of
-    the keys; only counts reach the driver.
+    A plain projection of the scan: only the listed feature columns are read.
     """
     feats = list(table.features if features is None else features)
-    packed = table.df.selectExpr(
-        quote_ident(table.id_col) + " AS __id",
-        quote_ident(table.label_col) + " AS __label",
-        wide_array_expr(feats, "__x"),
+    return table.df.select(
+        F.col(table.id_col).cast("bigint").alias("row_id"),
+        encoding.column(F.col(table.label_col)).cast("double").alias("label"),
+        F.expr(wide_array_expr(feats, "x")),
     )
-    flags = packed.selectExpr(
-        "__id",
-        "__label",
-        "exists(__x, v -> v IS NULL OR isnan(v)) AS __missing",
-        "exists(__x, v -> v < 0) AS __negative",
+
+
+def pack(table: WideTable, encoding: LabelEncoding | None = None, features: Sequence[str] | None = None) -> DataFrame:
+    """``(row_id, raw_label[, label], x ARRAY<DOUBLE>)``: the wide row packed.
+
+    Materialise the result (:func:`materialize`) before aggregating over it:
+    a projection of thousands of columns fused into a downstream operator's
+    generated code is far more expensive to compile than the scan itself.
+    """
+    feats = list(table.features if features is None else features)
+    cols = [
+        F.col(table.id_col).cast("bigint").alias("row_id"),
+        F.col(table.label_col).cast("string").alias("raw_label"),
+    ]
+    if encoding is not None:
+        cols.append(encoding.column(F.col(table.label_col)).cast("double").alias("label"))
+    return table.df.select(*cols, F.expr(wide_array_expr(feats, "x")))
+
+
+def materialize(df: DataFrame, reliable: bool = False) -> DataFrame:
+    """Compute ``df`` once and keep it for the steps that follow.
+
+    ``reliable`` writes it to the checkpoint folder (lineage cut, survives
+    the loss of executors without rereading the source); otherwise it is
+    persisted in memory, spilling to disk.
+    """
+    from pyspark import StorageLevel
+
+    if reliable:
+        return df.checkpoint(eager=True)
+    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    return out
+
+
+def write_packed(spark: SparkSession, packed: DataFrame, purpose: str = "packed") -> DataFrame:
+    """Write packed rows as Parquet under the checkpoint folder and read them back.
+
+    The result's plan is a scan of a few columns instead of the projection of
+    thousands, so every later query plans and runs on the narrow table; the
+    written table also survives the loss of executors.
+    """
+    from foldwise.session import scratch_dir
+
+    path = scratch_dir(spark, purpose)
+    packed.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def packed_table(spark: SparkSession, table: WideTable, encoding: LabelEncoding | None = None) -> DataFrame:
+    """:func:`pack` every feature, written once (see :func:`write_packed`)."""
+    return write_packed(spark, pack(table, encoding))
+
+
+def validate_packed(
+    packed: DataFrame, require_non_negative: bool = False, estimator_name: str = "NaiveBayes"
+) -> None:
+    """Fail before any fitting on null labels, null or repeated row ids, null
+    or NaN features, and (for naive Bayes) negative features.
+
+    One aggregate over the packed rows plus one narrow aggregate of the ids;
+    only counts reach the driver.
+    """
+    label = "label" if "label" in packed.columns else "raw_label"
+    flags = packed.select(
+        F.col("row_id"),
+        F.col(label).alias("__label"),
+        F.exists("x", lambda v: v.isNull() | F.isnan(v)).alias("__missing"),
+        F.exists("x", lambda v: v < 0).alias("__negative"),
     )
     r = flags.agg(
-        F.count_if(F.col("__id").isNull()).alias("null_ids"),
+        F.count_if(F.col("row_id").isNull()).alias("null_ids"),
         F.count_if(F.col("__label").isNull()).alias("null_labels"),
         F.count_if("__missing").alias("rows_missing"),
         F.count_if("__negative").alias("rows_negative"),
     ).first()
     problems = []
     if r["null_ids"]:
-        problems.append(f"{r['null_ids']} rows with a null {table.id_col}")
+        problems.append(f"{r['null_ids']} rows with a null row id")
     if r["null_labels"]:
-        problems.append(f"{r['null_labels']} rows with a null {table.label_col}")
+        problems.append(f"{r['null_labels']} rows with a null or unknown label")
     if r["rows_missing"]:
         problems.append(f"{r['rows_missing']} rows with a null or NaN feature")
     dup = (
-        table.df.select(F.col(table.id_col).alias("__id"))
-        .where(F.col("__id").isNotNull())
-        .groupBy("__id")
-        .count()
-        .where("count > 1")
-        .limit(5)
-        .collect()
+        packed.select("row_id").where(F.col("row_id").isNotNull())
+        .groupBy("row_id").count().where("count > 1").limit(5).collect()
     )
     if dup:
-        problems.append(f"repeated {table.id_col} values, e.g. {[d['__id'] for d in dup]}")
+        problems.append(f"repeated row ids, e.g. {[d['row_id'] for d in dup]}")
     if problems:
         raise DataValidationError("cannot fit: " + "; ".join(problems))
     if require_non_negative and r["rows_negative"]:
         raise DataValidationError(
-            f"{estimator_name} needs non-negative features; "
-            f"{r['rows_negative']} rows hold a negative value"
+            f"{estimator_name} needs non-negative features; {r['rows_negative']} rows hold a negative value"
         )
 
 
-def assemble_features(
-    table: WideTable, encoding: LabelEncoding, features: Sequence[str] | None = None
-) -> DataFrame:
-    """``(row_id BIGINT, label DOUBLE, x ARRAY<DOUBLE>)`` with the features in
-    the given order (table order by default), each widened exactly to double.
+def project_subset(packed: DataFrame, indices: Sequence[int]) -> DataFrame:
+    """Replace ``x`` by its elements at ``indices`` (0-based), in that order.
 
-    A plain projection of the scan: only the listed feature columns are read.
+    One compact higher-order expression whatever the subset size; the index
+    list is a literal folded into the plan.
     """
-    feats = list(table.features if features is None else features)
-    return table.df.select(
-        F.col(table.id_col).cast("bigint").alias("row_id"),
-        encoding.column(F.col(table.label_col)).cast("double").alias("label"),
-        F.expr(wide_array_expr(feats, "x")),
-    )
+    idx = "array(" + ",".join(str(int(i)) for i in indices) + ")"
+    return packed.withColumn("x", F.expr(f"transform({idx}, i -> x[i])"))
 
 
 # ---------------------------------------------------------------- subsets
@@ -360,6 +405,17 @@ def feature_manifest(subsets: DataFrame) -> DataFrame:
     )
 
 
+def subset_indices(subsets: DataFrame) -> dict[int, tuple[list[int], list[str]]]:
+    """Drawn table positions and names per count, in drawn order (schema
+    metadata: at most one entry per feature and count)."""
+    out: dict[int, tuple[list[int], list[str]]] = {}
+    for r in subsets.orderBy("n_features", "position").collect():
+        idx, names = out.setdefault(int(r["n_features"]), ([], []))
+        idx.append(int(r["feature_index"]))
+        names.append(r["feature"])
+    return out
+
+
 def subset_names(subsets: DataFrame) -> dict[int, list[str]]:
     """Drawn names per count, in drawn order.
 

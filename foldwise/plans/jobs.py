@@ -79,7 +79,7 @@ def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape, missing cells and class count before any fitting."""
-    return P.dataset_profile(spectra_table(spark, data_dir))
+    return P.dataset_profile(spark, spectra_table(spark, data_dir))
 
 
 def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,11 +92,19 @@ def feature_value_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.feature_value_check(spark, spectra_table(spark, data_dir))
 
 
+def packed_spectra(spark: SparkSession, data_dir: str, require_non_negative: bool = False):
+    """The wide table packed once into ``(row_id, raw_label, label, x)``,
+    materialised and validated before any fitting."""
+    table, enc, _ = spectra_labels(spark, data_dir)
+    packed = P.packed_table(spark, table, enc)
+    P.validate_packed(packed, require_non_negative, "NaiveBayes")
+    return table, packed
+
+
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated ``(row_id, label, x)`` with every feature in table order."""
-    table, enc, _ = spectra_labels(spark, data_dir)
-    P.validate_wide(table)
-    return P.assemble_features(table, enc)
+    _, packed = packed_spectra(spark, data_dir)
+    return packed.select("row_id", "label", "x")
 
 
 def class_filter(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
@@ -118,10 +126,11 @@ def feature_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def subset_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row projected onto every subset, in drawn order."""
     table, enc, _ = spectra_labels(spark, data_dir)
-    names = P.subset_names(P.feature_subsets(spark, table.features, COUNTS, SEED))
+    packed = P.packed_table(spark, table, enc)
+    drawn = P.subset_indices(P.feature_subsets(spark, table.features, COUNTS, SEED))
     out = None
     for n in COUNTS:
-        part = P.assemble_features(table, enc, names[n]).select(
+        part = P.project_subset(packed, drawn[n][0]).select(
             F.lit(n).cast("int").alias("n_features"), "row_id", "label", "x"
         )
         out = part if out is None else out.unionByName(part)
@@ -145,11 +154,11 @@ def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return FO.train_validation_split(stratified_folds(spark, data_dir), K)
 
 
-def _folded_spectra(spark: SparkSession, data_dir: str, repeat: int = 0):
-    table, enc, labels = spectra_labels(spark, data_dir)
-    P.validate_wide(table)
+def _folded_spectra(spark: SparkSession, data_dir: str, repeat: int = 0, require_non_negative: bool = False):
+    table, packed = packed_spectra(spark, data_dir, require_non_negative)
+    labels = packed.select("row_id", "label")
     folds = FO.stratified_folds(labels, K, SEED, repeat).select("row_id", "fold")
-    frame = P.assemble_features(table, enc).join(folds, "row_id")
+    frame = packed.select("row_id", "label", "x").join(folds, "row_id")
     return table, frame
 
 
@@ -160,9 +169,8 @@ def naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def param_grid(spark: SparkSession, data_dir: str, smoothing=(0.5, 1.0, 2.0)) -> DataFrame:
     """One naive Bayes model per smoothing value on every row, in one pass."""
-    table, enc, _ = spectra_labels(spark, data_dir)
-    P.validate_wide(table, require_non_negative=True, estimator_name="NaiveBayes")
-    frame = P.assemble_features(table, enc).withColumn("fold", F.lit(0))
+    table, packed = packed_spectra(spark, data_dir, require_non_negative=True)
+    frame = packed.select("row_id", "label", "x").withColumn("fold", F.lit(0))
     d = len(table.features)
     models = NB.models_from_sums(NB.training_sums(NB.class_fold_sums(frame), 1, d), list(smoothing), d)
     names = P.feature_names_frame(spark, table.features)
@@ -253,17 +261,18 @@ def _repeated(spark: SparkSession, data_dir: str, counts, specs, repeats: int =
     shared folder before its persisted frames are released.
     """
     checkpoint_root(spark)
-    table, enc, labels = spectra_labels(spark, data_dir)
-    P.validate_wide(table, require_non_negative=any(s.kind == MD.NAIVE_BAYES for s in specs))
-    folds = fold_table(labels, K, SEED, range(repeats)).persist()
+    table, packed = packed_spectra(spark, data_dir, any(s.kind == MD.NAIVE_BAYES for s in specs))
+    folds = P.materialize(fold_table(packed.select("row_id", "label"), K, SEED, range(repeats)))
     parts = []
     try:
         for n in counts:
             if subsets:
-                names = P.subset_names(P.feature_subsets(spark, table.features, [n], SEED))[n]
+                idx, names = P.subset_indices(P.feature_subsets(spark, table.features, [n], SEED))[n]
+                base = P.project_subset(packed, idx)
             else:
                 names = list(table.features)
-            frame = P.assemble_features(table, enc, names).join(folds, "row_id").persist()
+                base = packed
+            frame = P.materialize(base.select("row_id", "label", "x").join(folds, "row_id"))
             for r in range(repeats):
                 folded = frame.select("row_id", "label", "x", F.col(f"fold_{r}").alias("fold"))
                 res = run_cv(folded, specs, len(names), K, repeat=r, refit=False)
