@@ -59,6 +59,9 @@ SMALLER_IS_BETTER = {FPR}
 # Report names: the false-positive rate of label 0 is reported as specificity.
 REPORT_METRICS = [AUC, SPECIFICITY, WEIGHTED_PRECISION, WEIGHTED_RECALL, ACCURACY, F1]
 
+# Decimals to which fold means are compared when choosing the best map.
+TIE_DECIMALS = 12
+
 # Most bins the approximate ROC curve keeps.
 DEFAULT_NUM_BINS = 1000
 
@@ -303,12 +306,16 @@ def best_params(cv_means: DataFrame, select_cols: Sequence[str] = ("run_id", "es
     """The best parameter map per estimator and metric.
 
     Lowest value for the false-positive rate, highest for every other metric;
-    nulls rank last and ties go to the lowest ``param_index``.  A single
+    nulls rank last and ties (equal to :data:`TIE_DECIMALS` decimals) go to
+    the lowest ``param_index``.  A single
     grouped ``min`` over a sort-key struct, so no window and no sort.
     """
     select_cols = list(select_cols)
     smaller = F.col("metric").isin(*sorted(SMALLER_IS_BETTER))
-    key = F.when(smaller, F.col("value")).otherwise(-F.col("value"))
+    # Means that agree to 12 decimals are ties: summation order must not
+    # decide between maps that score the same.
+    rounded = F.round(F.col("value"), TIE_DECIMALS)
+    key = F.when(smaller, rounded).otherwise(-rounded)
     best = cv_means.groupBy(*select_cols, "metric").agg(
         F.min(
             F.struct(

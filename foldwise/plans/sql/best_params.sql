@@ -61,7 +61,7 @@ ranked AS (
   SELECT *, row_number() OVER (
            PARTITION BY run_id, estimator, n_features, "repeat", metric
            ORDER BY value IS NULL,
-                    CASE WHEN metric = 'falsePositiveRateByLabel' THEN value ELSE -value END,
+                    CASE WHEN metric = 'falsePositiveRateByLabel' THEN round(value, 12) ELSE -round(value, 12) END,
                     param_index) AS rk
   FROM cv
 ),

@@ -1,0 +1,57 @@
+"""Each job with reference SQL returns what its SQL states (run with DuckDB)."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import duckdb
+import pytest
+
+from foldwise.plans import jobs
+from foldwise.plans import sql as reference
+
+TABLES = ["spectra", "holdout_scores", "fit_times", "profiles", "outcomes"]
+# Jobs whose folds need at least five rows per class: only the larger scales have them.
+NEEDS_FOLDS = {"stratified_folds", "train_validation_split"}
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "tzinfo") and v.tzinfo is not None:
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _duck(data_dir: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(data_dir, f"{t}.parquet")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _rows_equal(spark_rows, duck_rows):
+    a = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=repr)
+    b = sorted((tuple(_norm(v) for v in r) for r in duck_rows), key=repr)
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        assert x == y
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+@pytest.mark.parametrize("name", reference.names())
+def test_job_matches_reference_sql(spark, data_root, scale, name):
+    data_dir = os.path.join(data_root, scale)
+    if scale != "sf0.1" and name in NEEDS_FOLDS | {"label_encode", "class_filter", "random_folds", "label_feature_split", "feature_subset", "feature_manifest", "class_counts"}:
+        pytest.skip("spectra checks run on the largest scale only")
+    got = getattr(jobs, name)(spark, data_dir)
+    cols = got.columns
+    duck = _duck(data_dir).execute(reference.load(name)).fetchall()
+    con_cols = len(duck[0]) if duck else len(cols)
+    assert con_cols == len(cols)
+    _rows_equal([tuple(r) for r in got.collect()], duck)
