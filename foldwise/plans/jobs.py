@@ -529,3 +529,27 @@ def labelled_cv_summary(
     out = res.best.select("estimator", name.alias("metric"), value.alias("value")).checkpoint(eager=True)
     res.release()
     return out
+
+
+def wide_csv_rows(spark: SparkSession, path: str, id_col: str, label_col: str = "Class") -> DataFrame:
+    """Read a wide CSV (header row, one label column, every other column a
+    numeric feature), encode the label and pack the features:
+    ``(row_id, raw_label, label, x)``, validated before any fitting.
+
+    The header is read first and a schema declared from it (key BIGINT, label
+    STRING, features DOUBLE), so the file is parsed once without inference.
+    """
+    from foldwise.functions.exprs import quote_ident
+    from foldwise.sources.tables import read_wide_csv
+
+    # Without inference, the header alone gives the column names.
+    header = spark.read.option("header", True).option("maxColumns", 100_000).csv(path).columns
+    ddl = ", ".join(
+        f"{quote_ident(c)} {'BIGINT' if c == id_col else 'STRING' if c == label_col else 'DOUBLE'}" for c in header
+    )
+    df = read_wide_csv(spark, path, schema=ddl)
+    table = P.WideTable.from_frame(df, id_col, label_col)
+    enc, _ = P.fit_label_encoding(df, id_col, label_col)
+    packed = P.packed_table(spark, table, enc)
+    P.validate_packed(packed)
+    return packed
