@@ -100,15 +100,17 @@ def confusion_counts(counts: DataFrame, group_cols: Sequence[str] = GROUP_KEYS)
     return counts.groupBy(*group_cols, "label", "prediction").agg(F.sum("n").cast("bigint").alias("n"))
 
 
-def class_stats(confusion: DataFrame, group_cols: Sequence[str] = GROUP_KEYS) -> DataFrame:
-    """``N``, ``n_c``, ``p_c`` and ``tp_c`` for c in {0, 1}, one row per group."""
+def class_stats(counts: DataFrame, group_cols: Sequence[str] = GROUP_KEYS) -> DataFrame:
+    """``N``, ``n_c``, ``p_c`` and ``tp_c`` for c in {0, 1}, one row per group,
+    from score counts or confusion counts alike (both carry label,
+    prediction and ``n``)."""
     n = F.col("n")
     lab, pred = F.col("label"), F.col("prediction")
 
     def s(cond: Column, name: str) -> Column:
         return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("bigint").alias(name)
 
-    return confusion.groupBy(*group_cols).agg(
+    return counts.groupBy(*group_cols).agg(
         F.sum(n).cast("bigint").alias("N"),
         s(lab == 0, "n0"),
         s(lab == 1, "n1"),
@@ -250,7 +252,8 @@ def auc_binned(
 
 def count_metrics(counts: DataFrame, group_cols: Sequence[str] = GROUP_KEYS) -> DataFrame:
     """The count-based metrics per group, one column each."""
-    stats = class_stats(confusion_counts(counts, group_cols), group_cols)
+    # Straight from the score counts: one aggregation, no confusion table.
+    stats = class_stats(counts, group_cols)
     return stats.select(
         *group_cols,
         fpr_col(0).alias("fpr"),

@@ -293,62 +293,54 @@ def write_packed(spark: SparkSession, packed: DataFrame, purpose: str = "packed"
     return spark.read.parquet(path)
 
 
-def packed_table(spark: SparkSession, table: WideTable, encoding: LabelEncoding | None = None) -> DataFrame:
-    """:func:`pack` every feature, written once (see :func:`write_packed`)."""
-    return write_packed(spark, pack(table, encoding))
+# Packed tables written in this application, by source signature.
+_PACKED: dict[tuple, str] = {}
 
 
-def validate_packed(
-    packed: DataFrame, require_non_negative: bool = False, estimator_name: str = "NaiveBayes"
-) -> None:
-    """Fail before any fitting on null labels, null or repeated row ids, null
-    or NaN features, and (for naive Bayes) negative features.
+def _source_signature(df: DataFrame) -> tuple | None:
+    """Paths, sizes and modification times of a local file source, or None
+    when the source is not a set of local files (then nothing is reused)."""
+    import os
 
-    One aggregate over the packed rows plus one narrow aggregate of the ids;
-    only counts reach the driver.
-    """
-    label = "label" if "label" in packed.columns else "raw_label"
-    flags = packed.select(
-        F.col("row_id"),
-        F.col(label).alias("__label"),
-        F.exists("x", lambda v: v.isNull() | F.isnan(v)).alias("__missing"),
-        F.exists("x", lambda v: v < 0).alias("__negative"),
-    )
-    r = flags.agg(
-        F.count_if(F.col("row_id").isNull()).alias("null_ids"),
-        F.count_if(F.col("__label").isNull()).alias("null_labels"),
-        F.count_if("__missing").alias("rows_missing"),
-        F.count_if("__negative").alias("rows_negative"),
-    ).first()
-    problems = []
-    if r["null_ids"]:
-        problems.append(f"{r['null_ids']} rows with a null row id")
-    if r["null_labels"]:
-        problems.append(f"{r['null_labels']} rows with a null or unknown label")
-    if r["rows_missing"]:
-        problems.append(f"{r['rows_missing']} rows with a null or NaN feature")
-    dup = (
-        packed.select("row_id").where(F.col("row_id").isNotNull())
-        .groupBy("row_id").count().where("count > 1").limit(5).collect()
-    )
-    if dup:
-        problems.append(f"repeated row ids, e.g. {[d['row_id'] for d in dup]}")
-    if problems:
-        raise DataValidationError("cannot fit: " + "; ".join(problems))
-    if require_non_negative and r["rows_negative"]:
-        raise DataValidationError(
-            f"{estimator_name} needs non-negative features; {r['rows_negative']} rows hold a negative value"
-        )
+    sig = []
+    for f in sorted(df.inputFiles()):
+        path = f[len("file:"):] if f.startswith("file:") else f
+        if "://" in path or not os.path.exists(path):
+            return None
+        st = os.stat(path)
+        sig.append((path, st.st_size, st.st_mtime_ns))
+    return tuple(sig) or None
 
 
-def project_subset(packed: DataFrame, indices: Sequence[int]) -> DataFrame:
-    """Replace ``x`` by its elements at ``indices`` (0-based), in that order.
+def packed_table(spark: SparkSession, table: WideTable, encoding: LabelEncoding | None = None) -> DataFrame:
+    """:func:`pack` every feature, written once (see :func:`write_packed`);
+    with an ``encoding``, the 0/1 ``label`` is derived from the stored raw label.
 
-    One compact higher-order expression whatever the subset size; the index
-    list is a literal folded into the plan.
+    Within one application, a second request for the same unchanged local
+    source and features reads the table already written instead of scanning
+    the wide source again.
     """
-    idx = "array(" + ",".join(str(int(i)) for i in indices) + ")"
-    return packed.withColumn("x", F.expr(f"transform({idx}, i -> x[i])"))
+    import os
+
+    sig = _source_signature(table.df)
+    key = None
+    base = None
+    if sig is not None:
+        key = (spark.sparkContext.applicationId, sig, table.id_col, table.label_col, hash(table.features))
+        path = _PACKED.get(key)
+        if path and os.path.isdir(path):
+            base = spark.read.parquet(path)
+    if base is None:
+        from foldwise.session import scratch_dir
+
+        path = scratch_dir(spark, "packed")
+        pack(table).write.mode("overwrite").parquet(path)
+        base = spark.read.parquet(path)
+        if key is not None:
+            _PACKED[key] = path
+    if encoding is None:
+        return base
+    return base.select("row_id", "raw_label", encoding.column(F.col("raw_label")).cast("double").alias("label"), "x")
 
 
 # ---------------------------------------------------------------- subsets

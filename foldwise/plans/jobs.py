@@ -177,7 +177,17 @@ def param_grid(spark: SparkSession, data_dir: str, smoothing=(0.5, 1.0, 2.0)) ->
     return NB.model_table(models, names, NB.ALL_ROWS)
 
 
+def _finish(res, result: DataFrame) -> DataFrame:
+    """Write a job's (small) result to the checkpoint folder, then release
+    everything the cross-validation persisted: cached data left behind makes
+    every later query of the session slower to plan."""
+    out = result.checkpoint(eager=True)
+    res.release()
+    return out
+
+
 def _single_estimator_predictions(spark, data_dir, spec: MD.EstimatorSpec, with_probability: bool = True) -> DataFrame:
+    checkpoint_root(spark)
     table, frame = _folded_spectra(spark, data_dir)
     res = run_cv(frame, [spec], len(table.features), K, refit=False)
     cols = [
@@ -186,7 +196,7 @@ def _single_estimator_predictions(spark, data_dir, spec: MD.EstimatorSpec, with_
     ]
     if with_probability:
         cols.append("probability")
-    return res.predictions.where(F.col("param_index") == 0).select(*cols)
+    return _finish(res, res.predictions.where(F.col("param_index") == 0).select(*cols))
 
 
 def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,6 +220,7 @@ def mlp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _smoothing_cv(spark, data_dir, smoothing=(0.1, 1.0, 10.0)):
+    checkpoint_root(spark)
     table, frame = _folded_spectra(spark, data_dir)
     spec = MD.naive_bayes("NaiveBayes", smoothing)
     return spec, run_cv(frame, [spec], len(table.features), K)
@@ -220,7 +231,7 @@ def naive_bayes_smoothing_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     spec, res = _smoothing_cv(spark, data_dir)
     marked = M.mark_best(res.cv_means, res.best, ["run_id", "estimator", "n_features", "repeat"])
     smoothing = F.element_at(F.array(*[F.lit(p["smoothing"]) for p in spec.grid]), F.col("param_index") + 1)
-    return marked.select("param_index", "metric", smoothing.alias("smoothing"), "value", "best")
+    return _finish(res, marked.select("param_index", "metric", smoothing.alias("smoothing"), "value", "best"))
 
 
 def refit_best(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,11 +241,13 @@ def refit_best(spark: SparkSession, data_dir: str) -> DataFrame:
         (i, float(spec.grid[i]["smoothing"]), metrics, res.n_fits[spec.name][i])
         for i, metrics in sorted(res.refit_metrics[spec.name].items())
     ]
+    res.release()
     return spark.createDataFrame(rows, "param_index INT, smoothing DOUBLE, metrics ARRAY<STRING>, n_fits INT")
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named estimators with their own grids on one set of folds."""
+    checkpoint_root(spark)
     table, frame = _folded_spectra(spark, data_dir)
     specs = [
         MD.naive_bayes("nb", (0.5, 1.0, 2.0)),
@@ -243,14 +256,15 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     res = run_cv(frame, specs, len(table.features), K)
     marked = M.mark_best(res.cv_means, res.best, ["run_id", "estimator", "n_features", "repeat"])
-    return marked.select("estimator", "param_index", "metric", "value", "best")
+    return _finish(res, marked.select("estimator", "param_index", "metric", "value", "best"))
 
 
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four classifiers under six metrics on shared folds, winners refitted."""
+    checkpoint_root(spark)
     table, frame = _folded_spectra(spark, data_dir)
     res = run_cv(frame, MD.default_estimators(), len(table.features), K)
-    return res.best.select("estimator", "metric", "param_index", "value")
+    return _finish(res, res.best.select("estimator", "metric", "param_index", "value"))
 
 
 def _repeated(spark: SparkSession, data_dir: str, counts, specs, repeats: int = 2, subsets: bool = True) -> DataFrame:
@@ -495,6 +509,7 @@ def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profiles_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest, SVM and perceptron compared on valid labelled profiles."""
+    checkpoint_root(spark)
     _, labelled = _attached(spark, data_dir)
     reason = PR.invalid_reason(PR.EXPECTED_LENGTH)
     valid = labelled.where(reason.isNull()).select("row_id", "label", "x")
@@ -503,7 +518,7 @@ def profiles_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     specs = [MD.random_forest(), MD.linear_svc(), MD.mlp()]
     res = run_cv(frame, specs, PR.EXPECTED_LENGTH, K, refit=False)
     name, value = M.report_metric(F.col("metric"), F.col("value"))
-    return res.best.select("estimator", name.alias("metric"), value.alias("value")).checkpoint(eager=True)
+    return _finish(res, res.best.select("estimator", name.alias("metric"), value.alias("value")))
 
 
 def set_aside_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
