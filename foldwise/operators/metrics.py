@@ -168,8 +168,11 @@ def _score_bucket(score: Column) -> Column:
 
 
 def _pos_neg_by_score(counts: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """``(group..., __b, score, pos, neg)``, hash-partitioned by (group, bucket)
+    so the running sums that follow need no further shuffle of these rows."""
     n = F.col("n")
-    return counts.groupBy(*group_cols, "score").agg(
+    keyed = counts.withColumn("__b", _score_bucket(F.col("score"))).repartition(*group_cols, "__b")
+    return keyed.groupBy(*group_cols, "__b", "score").agg(
         F.coalesce(F.sum(F.when(F.col("label") == 1, n)), F.lit(0)).cast("bigint").alias("pos"),
         F.coalesce(F.sum(F.when(F.col("label") == 0, n)), F.lit(0)).cast("bigint").alias("neg"),
     )
@@ -184,8 +187,8 @@ def auc_exact(counts: DataFrame, group_cols: Sequence[str] = GROUP_KEYS) -> Data
     leaves it unchanged.
     """
     group_cols = list(group_cols)
-    by_score = _pos_neg_by_score(counts, group_cols).withColumn("__b", _score_bucket(F.col("score")))
-    ranked = running_sums_before(by_score, group_cols, "__b", ["score"], ["neg"])
+    by_score = _pos_neg_by_score(counts, group_cols)
+    ranked = running_sums_before(by_score, group_cols, "__b", ["score"], ["neg"], partitioned=True)
     contrib = F.col("pos").cast("double") * (F.col("neg_before").cast("double") + F.col("neg").cast("double") / 2)
     per_group = ranked.groupBy(*group_cols).agg(
         F.sum(contrib).alias("__area"),
@@ -213,12 +216,8 @@ def auc_binned(
     bounded whatever the group size.
     """
     group_cols = list(group_cols)
-    by_score = (
-        _pos_neg_by_score(counts, group_cols)
-        .withColumn("__b", _score_bucket(F.col("score")))
-        .withColumn("__one", F.lit(1).cast("bigint"))
-    )
-    ranked = running_sums_before(by_score, group_cols, "__b", ["score"], ["__one"])
+    by_score = _pos_neg_by_score(counts, group_cols).withColumn("__one", F.lit(1).cast("bigint"))
+    ranked = running_sums_before(by_score, group_cols, "__b", ["score"], ["__one"], partitioned=True)
     sizes = by_score.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__d"))
     with_size = ranked.join(sizes, group_cols)
     desc_rank = F.col("__d") - F.lit(1) - F.col("__one_before")

@@ -273,26 +273,14 @@ def materialize(df: DataFrame, reliable: bool = False) -> DataFrame:
     from pyspark import StorageLevel
 
     if reliable:
-        return df.checkpoint(eager=True)
+        from foldwise.session import write_scratch
+
+        return write_scratch(df.sparkSession, df, "materialized")
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
 
 
-def write_packed(spark: SparkSession, packed: DataFrame, purpose: str = "packed") -> DataFrame:
-    """Write packed rows as Parquet under the checkpoint folder and read them back.
-
-    The result's plan is a scan of a few columns instead of the projection of
-    thousands, so every later query plans and runs on the narrow table; the
-    written table also survives the loss of executors.
-    """
-    from foldwise.session import scratch_dir
-
-    path = scratch_dir(spark, purpose)
-    packed.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 # Packed tables written in this application, by source signature.
 _PACKED: dict[tuple, str] = {}
 
@@ -313,7 +301,9 @@ def _source_signature(df: DataFrame) -> tuple | None:
 
 
 def packed_table(spark: SparkSession, table: WideTable, encoding: LabelEncoding | None = None) -> DataFrame:
-    """:func:`pack` every feature, written once (see :func:`write_packed`);
+    """:func:`pack` every feature, written once as Parquet under the
+    checkpoint folder and read back, so later plans start from a scan of a
+    few columns instead of the projection of thousands;
     with an ``encoding``, the 0/1 ``label`` is derived from the stored raw label.
 
     Within one application, a second request for the same unchanged local

@@ -33,6 +33,7 @@ def running_sums_before(
     order_cols: Sequence[str | Column],
     value_cols: Sequence[str],
     suffix: str = "_before",
+    partitioned: bool = False,
 ) -> DataFrame:
     """Add, per value column ``v``, ``v<suffix>``: the sum of ``v`` over rows of
     the same group that come strictly before the row in ``(bucket, *order)``
@@ -41,9 +42,16 @@ def running_sums_before(
     ``bucket_col`` must not decrease along the order (rows of a lower bucket
     always come first).  Rows that tie on every ordering column are ordered
     arbitrarily, so callers order by a key that is unique within the group.
+
+    The rows are hash-partitioned by ``(group, bucket)`` once; the bucket
+    totals and the within-bucket window both run on that partitioning, so
+    only the small offset table moves again.  ``partitioned`` says the
+    caller's frame is already partitioned that way.
     """
     group_cols = list(group_cols)
     keys = group_cols + [bucket_col]
+    if not partitioned:
+        df = df.repartition(*keys)
     totals = df.groupBy(*keys).agg(*[F.sum(v).alias(f"__bt_{v}") for v in value_cols])
     w_bucket = (
         Window.partitionBy(*group_cols)

@@ -30,7 +30,7 @@ from foldwise.plans import report as RP
 from foldwise.plans.cross_validation import cross_validate as run_cv
 from foldwise.plans.cross_validation import fold_table
 from foldwise.plans.sweep import run_sweep
-from foldwise.session import checkpoint_root, scratch_dir
+from foldwise.session import checkpoint_root, scratch_dir, write_scratch
 from foldwise.sources import report_io as R
 from foldwise.sources.tables import read_table
 
@@ -181,7 +181,7 @@ def _finish(res, result: DataFrame) -> DataFrame:
     """Write a job's (small) result to the checkpoint folder, then release
     everything the cross-validation persisted: cached data left behind makes
     every later query of the session slower to plan."""
-    out = result.checkpoint(eager=True)
+    out = write_scratch(res.predictions.sparkSession, result, "result")
     res.release()
     return out
 
@@ -297,8 +297,8 @@ def _repeated(spark: SparkSession, data_dir: str, counts, specs, repeats: int =
                     "estimator",
                     name.alias("metric"),
                     value.alias("value"),
-                ).checkpoint(eager=True)
-                parts.append(part)
+                )
+                parts.append(write_scratch(spark, part, "repeat-result"))
                 res.release()
             frame.unpersist()
     finally:
@@ -351,7 +351,13 @@ def _scores(spark, data_dir):
 
 
 def _counts(spark, data_dir, score_col: str = "raw_score", extra=()):
-    return M.score_counts(M.scored_rows(_scores(spark, data_dir), extra), score_col=score_col)
+    """Score counts of the logged predictions, computed once and written to
+    the checkpoint folder: every metric branch (confusion counts, running
+    sums of the ROC area, bucket offsets) reads this compact table instead
+    of deduplicating the raw rows again."""
+    checkpoint_root(spark)
+    counts = M.score_counts(M.scored_rows(_scores(spark, data_dir), extra), score_col=score_col)
+    return write_scratch(spark, counts, "score-counts")
 
 
 def fold_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -407,10 +413,11 @@ def metric_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_auc_by_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC area per fold ranking by probability; groups with any
     missing probability are left out."""
+    checkpoint_root(spark)
     rows = M.scored_rows(_scores(spark, data_dir), ["probability"])
-    incomplete = rows.where(F.col("probability").isNull()).select(*M.GROUP_KEYS).distinct()
-    complete = rows.join(incomplete, M.GROUP_KEYS, "left_anti")
-    return M.auc_exact(M.score_counts(complete, score_col="probability"))
+    counts = write_scratch(spark, M.score_counts(rows, score_col="probability"), "score-counts")
+    incomplete = counts.where(F.col("score").isNull()).select(*M.GROUP_KEYS).distinct()
+    return M.auc_exact(counts.join(incomplete, M.GROUP_KEYS, "left_anti"))
 
 
 def metric_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -541,7 +548,7 @@ def labelled_cv_summary(
     folds = FO.stratified_folds(labelled.select("row_id", "label"), k, seed, 0).select("row_id", "fold")
     res = run_cv(labelled.join(folds, "row_id"), specs, n_features, k, refit=False)
     name, value = M.report_metric(F.col("metric"), F.col("value"))
-    out = res.best.select("estimator", name.alias("metric"), value.alias("value")).checkpoint(eager=True)
+    out = write_scratch(spark, res.best.select("estimator", name.alias("metric"), value.alias("value")), "result")
     res.release()
     return out
 

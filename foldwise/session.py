@@ -43,3 +43,17 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def write_scratch(spark: SparkSession, df, purpose: str):
+    """Write ``df`` as Parquet to a new folder under the checkpoint root and
+    read it back.
+
+    One job, columnar storage, and a plan that starts from the written files:
+    the lineage is cut, and losing executors later costs no recomputation.
+    (An eager ``checkpoint()`` would compute its input twice: once for the
+    action, once more to write the checkpoint.)
+    """
+    path = scratch_dir(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
