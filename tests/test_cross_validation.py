@@ -36,7 +36,7 @@ def test_matches_mllib_cross_validator(spark, folded):
     grid = ParamGridBuilder().addGrid(nb.smoothing, grid_values).build()
     cv = CrossValidator(
         estimator=nb, estimatorParamMaps=grid,
-        evaluator=MulticlassClassificationEvaluator(metricName="accuracy"), foldCol="fold",
+        evaluator=MulticlassClassificationEvaluator(metricName="accuracy"), foldCol="fold", numFolds=5,
     )
     data = folded.select("label", array_to_vector("x").alias("features"), F.col("fold").cast("int"))
     model = cv.fit(data)
