@@ -144,7 +144,10 @@ def weighted_precision_col() -> Column:
 
 
 def weighted_recall_col() -> Column:
-    return _weighted(lambda c: F.coalesce(ratio(F.col(f"tp{c}"), F.col(f"n{c}")), F.lit(0.0)))
+    """sum over c with n_c > 0 of (n_c/N)(tp_c/n_c) = (tp_0 + tp_1) / N, since
+    tp_c = 0 whenever n_c = 0.  Evaluated in that reduced form so it is
+    bit-for-bit the accuracy, as the identity says."""
+    return accuracy_col()
 
 
 def f1_col() -> Column:
