@@ -153,7 +153,7 @@ def score_folds(folded: DataFrame, models: DataFrame, n_models: int, d: int, kee
 
 
 def model_table(models: DataFrame, features: DataFrame, k: int = ALL_ROWS) -> DataFrame:
-    """Long form of fitted models: ``(param_index, smoothing, label, feature,
+    """Long form of fitted models: ``(param_index, label, feature, smoothing,
     log_prior, log_theta)``, one row per class and feature.
 
     ``features`` is ``(position, feature)``; it is as long as the schema is
@@ -162,5 +162,5 @@ def model_table(models: DataFrame, features: DataFrame, k: int = ALL_ROWS) -> Da
     sel = models.where(F.col("k") == F.lit(k))
     cells = sel.select("param_index", "smoothing", "label", "log_prior", F.posexplode("log_theta").alias("position", "log_theta"))
     return cells.join(F.broadcast(features), "position").select(
-        "param_index", "smoothing", "label", "feature", "log_prior", "log_theta"
+        "param_index", "label", "feature", "smoothing", "log_prior", "log_theta"
     )

@@ -369,7 +369,8 @@ def validate_packed(
     if dup:
         problems.append(f"repeated row ids, e.g. {[d['row_id'] for d in dup]}")
     if problems:
-        raise DataValidationError("cannot fit: " + "; ".join(problems))
+        who = f"{estimator_name} cannot fit" if require_non_negative else "cannot fit"
+        raise DataValidationError(f"{who}: " + "; ".join(problems))
     if require_non_negative and r["rows_negative"]:
         raise DataValidationError(
             f"{estimator_name} needs non-negative features; {r['rows_negative']} rows hold a negative value"

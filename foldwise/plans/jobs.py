@@ -480,8 +480,11 @@ def stage_timings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report of every logged run."""
-    return RP.comparison_report(_scores(spark, data_dir), read_table(spark, data_dir, "fit_times"))
+    """The report of every logged run (one row per run, feature count and
+    estimator present in the held-out predictions)."""
+    keys = _scores(spark, data_dir).select("run_id", "n_features", "estimator").distinct()
+    folds = M.fold_metrics(_counts(spark, data_dir))
+    return RP.report_from_fold_metrics(keys, folds, read_table(spark, data_dir, "fit_times"))
 
 
 # ---------------------------------------------------------------- profiles

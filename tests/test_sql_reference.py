@@ -8,10 +8,13 @@ import os
 import duckdb
 import pytest
 
+from foldwise.operators.prepare import DataValidationError
 from foldwise.plans import jobs
 from foldwise.plans import sql as reference
 
 TABLES = ["spectra", "holdout_scores", "fit_times", "profiles", "outcomes"]
+# Jobs that fit naive Bayes on the wide table.
+FITS = {"naive_bayes", "param_grid"}
 # Jobs whose folds need at least five rows per class: only the larger scales have them.
 NEEDS_FOLDS = {"stratified_folds", "train_validation_split"}
 
@@ -49,6 +52,11 @@ def test_job_matches_reference_sql(spark, data_root, scale, name):
     data_dir = os.path.join(data_root, scale)
     if scale != "sf0.1" and name in NEEDS_FOLDS | {"label_encode", "class_filter", "random_folds", "label_feature_split", "feature_subset", "feature_manifest", "class_counts"}:
         pytest.skip("spectra checks run on the largest scale only")
+    if scale == "odd" and name in FITS:
+        # The odd tables hold missing features, which naive Bayes must refuse.
+        with pytest.raises(DataValidationError, match="NaiveBayes"):
+            getattr(jobs, name)(spark, data_dir)
+        return
     got = getattr(jobs, name)(spark, data_dir)
     cols = got.columns
     duck = _duck(data_dir).execute(reference.load(name)).fetchall()
