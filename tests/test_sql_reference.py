@@ -50,8 +50,11 @@ def _rows_equal(spark_rows, duck_rows):
 @pytest.mark.parametrize("name", reference.names())
 def test_job_matches_reference_sql(spark, data_root, scale, name):
     data_dir = os.path.join(data_root, scale)
-    if scale != "sf0.1" and name in NEEDS_FOLDS | {"label_encode", "class_filter", "random_folds", "label_feature_split", "feature_subset", "feature_manifest", "class_counts"}:
-        pytest.skip("spectra checks run on the largest scale only")
+    if scale != "sf0.1" and name in NEEDS_FOLDS:
+        # One class has fewer rows than folds at the smaller scales: an error.
+        with pytest.raises(DataValidationError, match="at least 5 rows"):
+            getattr(jobs, name)(spark, data_dir).collect()
+        return
     if scale == "odd" and name in FITS:
         # The odd tables hold missing features, which naive Bayes must refuse.
         with pytest.raises(DataValidationError, match="NaiveBayes"):
