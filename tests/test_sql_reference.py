@@ -15,6 +15,8 @@ from foldwise.plans import sql as reference
 TABLES = ["spectra", "holdout_scores", "fit_times", "profiles", "outcomes"]
 # Jobs that fit naive Bayes on the wide table.
 FITS = {"naive_bayes", "param_grid"}
+# Jobs that validate the wide rows before returning them.
+VALIDATED = {"assemble_features"}
 # Jobs whose folds need at least five rows per class: only the larger scales have them.
 NEEDS_FOLDS = {"stratified_folds", "train_validation_split"}
 
@@ -60,6 +62,11 @@ def test_job_matches_reference_sql(spark, data_root, scale, name):
         with pytest.raises(DataValidationError, match="NaiveBayes"):
             getattr(jobs, name)(spark, data_dir)
         return
+    if scale == "odd" and name in VALIDATED:
+        # Missing features are refused before any fitting.
+        with pytest.raises(DataValidationError, match="cannot fit"):
+            getattr(jobs, name)(spark, data_dir)
+        return
     got = getattr(jobs, name)(spark, data_dir)
     cols = got.columns
     duck = _duck(data_dir).execute(reference.load(name)).fetchall()
