@@ -87,6 +87,7 @@ def cross_validate(
     refit: bool = True,
     metric_label: int = 0,
     n_rows: int | None = None,
+    validated: bool = False,
 ) -> CVResult:
     """Cross-validate every estimator of ``specs`` on the folds of ``folded``.
 
@@ -94,7 +95,8 @@ def cross_validate(
     and scores the held-out fold; the six metrics are computed per fold,
     averaged over folds with equal weight, and the best map is chosen per
     metric.  With ``refit`` each distinct winning map is fitted once on every
-    row, however many metrics it won.
+    row, however many metrics it won.  ``validated`` says the rows were
+    already checked for naive Bayes (no negative or missing feature).
     """
     MD.check_unique_names(specs)
     persisted: list[DataFrame] = []
@@ -109,7 +111,7 @@ def cross_validate(
     timings: list[tuple[str, int, float]] = []
     nb_models: dict[str, DataFrame] = {}
     nb_specs = [s for s in specs if s.kind == MD.NAIVE_BAYES]
-    if nb_specs:
+    if nb_specs and not validated:
         NB.check_non_negative(frame, nb_specs[0].name)
     for spec in specs:
         if spec.kind == MD.NAIVE_BAYES:
