@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs, one ``<job name>.sql`` file each.
+"""SQL statements of what the jobs return, one ``<job name>.sql`` file each.
 
 Each file states, in plain SQL over the input tables (one view per table, under
 its name), what the job of the same name returns.  The tests run them with
@@ -11,14 +11,14 @@ from importlib import resources
 
 
 def names() -> list[str]:
-    """Jobs that have reference SQL."""
+    """Jobs that have a SQL statement of their result."""
     return sorted(
         p.name[: -len(".sql")] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql")
     )
 
 
 def load(name: str) -> str:
-    """The reference SQL of job ``name``."""
+    """The SQL statement of job ``name``'s result."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 

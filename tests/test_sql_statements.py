@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns what its SQL states (run with DuckDB)."""
+"""Each job with a SQL statement of its result returns what the SQL states (run with DuckDB)."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import pytest
 
 from foldwise.operators.prepare import DataValidationError
 from foldwise.plans import jobs
-from foldwise.plans import sql as reference
+from foldwise.plans import sql as statements
 
 TABLES = ["spectra", "holdout_scores", "fit_times", "profiles", "outcomes"]
 # Jobs that fit naive Bayes on the wide table.
@@ -49,7 +49,7 @@ def _rows_equal(spark_rows, duck_rows):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
-@pytest.mark.parametrize("name", reference.names())
+@pytest.mark.parametrize("name", statements.names())
 def test_job_matches_reference_sql(spark, data_root, scale, name):
     data_dir = os.path.join(data_root, scale)
     if scale != "sf0.1" and name in NEEDS_FOLDS:
@@ -69,7 +69,7 @@ def test_job_matches_reference_sql(spark, data_root, scale, name):
         return
     got = getattr(jobs, name)(spark, data_dir)
     cols = got.columns
-    duck = _duck(data_dir).execute(reference.load(name)).fetchall()
+    duck = _duck(data_dir).execute(statements.load(name)).fetchall()
     con_cols = len(duck[0]) if duck else len(cols)
     assert con_cols == len(cols)
     _rows_equal([tuple(r) for r in got.collect()], duck)
