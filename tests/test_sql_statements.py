@@ -50,7 +50,7 @@ def _rows_equal(spark_rows, duck_rows):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
 @pytest.mark.parametrize("name", statements.names())
-def test_job_matches_reference_sql(spark, data_root, scale, name):
+def test_job_matches_its_sql(spark, data_root, scale, name):
     data_dir = os.path.join(data_root, scale)
     if scale != "sf0.1" and name in NEEDS_FOLDS:
         # One class has fewer rows than folds at the smaller scales: an error.
