@@ -44,3 +44,15 @@ def test_held_out_laws(spark, folded, spec):
     assert auc > 0.5
     assert len(res.timings) == 5 and all(t[2] >= 0 for t in res.timings)
     res.release()
+
+
+def test_winners_are_refitted_once_on_all_rows(spark, folded):
+    specs = [MD.random_forest(), MD.linear_svc("svc", grid=[{"regParam": 0.0}, {"regParam": 0.5}])]
+    res = cross_validate(folded, specs, 5, 5, refit=True)
+    for spec in specs:
+        won = res.refit_metrics[spec.name]
+        assert sum(len(m) for m in won.values()) == 6
+        assert all(n == 1 for n in res.n_fits[spec.name].values())
+        for model in res.refits[spec.name].values():
+            assert model.numFeatures == 5
+    res.release()
