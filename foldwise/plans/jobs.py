@@ -271,7 +271,7 @@ def _repeated(spark: SparkSession, data_dir: str, counts, specs, repeats: int =
     """Best-map fold means per count, repeat, estimator and report metric.
 
     With ``subsets`` each count uses its seeded subset; otherwise every
-    feature in table order.  Each repeat's small result is checkpointed to the
+    feature in table order.  Each repeat's small result is written to the
     shared folder before its persisted frames are released.
     """
     checkpoint_root(spark)
@@ -289,7 +289,7 @@ def _repeated(spark: SparkSession, data_dir: str, counts, specs, repeats: int =
             frame = P.materialize(base.select("row_id", "label", "x").join(folds, "row_id"))
             for r in range(repeats):
                 folded = frame.select("row_id", "label", "x", F.col(f"fold_{r}").alias("fold"))
-                res = run_cv(folded, specs, len(names), K, repeat=r, refit=False)
+                res = run_cv(folded, specs, len(names), K, repeat=r, refit=False, validated=True)
                 name, value = M.report_metric(F.col("metric"), F.col("value"))
                 part = res.best.select(
                     F.lit(int(len(names))).cast("int").alias("n_features"),
