@@ -18,7 +18,7 @@ FITS = {"naive_bayes", "param_grid"}
 # Jobs that validate the wide rows before returning them.
 VALIDATED = {"assemble_features"}
 # Jobs whose folds need at least five rows per class: only the larger scales have them.
-NEEDS_FOLDS = {"stratified_folds", "train_validation_split", "out_of_fold_predictions", "naive_bayes_smoothing_grid"}
+NEEDS_FOLDS = {"stratified_folds", "train_validation_split", "out_of_fold_predictions", "naive_bayes_smoothing_grid", "refit_best"}
 
 
 def _norm(v):
