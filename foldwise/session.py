@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -57,3 +57,37 @@ def write_scratch(spark: SparkSession, df, purpose: str):
     path = scratch_dir(spark, purpose)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+class Scratch:
+    """The written tables of one job, in a folder of their own under the checkpoint root.
+
+    A written table cuts the lineage, so a lost executor costs no recomputation.
+    ``drop`` removes tables that no later step reads; only tables that this
+    object wrote can be dropped.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self.root = scratch_dir(spark, purpose)
+        self._count = 0
+        self._paths: dict[int, str] = {}
+
+    def path(self, name: str) -> str:
+        """A new path in the job's folder."""
+        self._count += 1
+        return f"{self.root}/{self._count:03d}-{name}"
+
+    def table(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as Parquet and return the frame that reads it back."""
+        path = self.path(name)
+        df.write.parquet(path)
+        out = self.spark.read.schema(df.schema).parquet(path)
+        self._paths[id(out)] = path
+        return out
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete the files of tables that ``table`` returned."""
+        for table in tables:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self._paths.pop(id(table)))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
