@@ -96,17 +96,26 @@ def _shared_run(text: np.ndarray, source: np.ndarray) -> int:
     return most
 
 
+def _without_stutter(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each run of one repeated value as a single value, with the run's first and last position."""
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+    return values[first], first, np.append(first[1:], len(values)) - 1
+
+
 def matched_passages(
     text: np.ndarray, source: np.ndarray, passage_words: int, similarity: float
 ) -> list[tuple[int, int, int, int, float]]:
     """Passages of ``text`` with a near-duplicate in ``source``, both given as shingles in order.
 
     Runs of equal shingles are merged across edits while the share of common shingles
-    stays high enough; a merged passage is then confirmed on its sets.  Returns first
-    and last shingle in text and in source, and the similarity of the sets.
+    stays high enough; a merged passage is then confirmed on its sets.  One shingle over
+    and over, as in a text that repeats a word, counts as one on this way.  Returns
+    first and last shingle in text and in source, and the similarity of the sets.
     """
     if not len(source) or not len(text):
         return []
+    text, text_from, text_to = _without_stutter(text)
+    source, source_from, source_to = _without_stutter(source)
     values, where = np.unique(source, return_index=True)
     slot = np.minimum(np.searchsorted(values, text), len(values) - 1)
     hits = np.flatnonzero(values[slot] == text)
@@ -133,12 +142,12 @@ def matched_passages(
     least, found = passage_words - SHINGLE + 1, []
     for span, _, parts in merged:
         for a, b, c, d in (span, *(parts if len(parts) > 1 else ())):
-            if min(b - a, d - c) + 1 >= least:
+            if min(text_to[b] - text_from[a], source_to[d] - source_from[c]) + 1 >= least:
                 x, y = np.unique(text[a : b + 1]), np.unique(source[c : d + 1])
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 score = common / (len(x) + len(y) - common)
                 if score >= similarity:
-                    found.append((a, b, c, d, score))
+                    found.append((text_from[a], text_to[b], source_from[c], source_to[d], score))
                     if (a, b, c, d) == span:
                         break
     return found
