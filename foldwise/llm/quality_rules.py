@@ -14,6 +14,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
 from foldwise.llm import boosting
 from foldwise.llm.words import SHINGLE, WordList, mix, slices
@@ -146,18 +148,34 @@ def quality_rules(docs: DataFrame, model: boosting.Trees | None, least_chance: f
 
     def judged(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in slices(frames):
-            stats = document_statistics(frame["text"])
-            score = model.score(_features(stats)) if model else np.full(len(stats), np.inf)
-            failed = (stats.n_words < 10) | (100 * stats.n_repeat_words > 20 * stats.n_words)
-            chance = 1 / (1 + np.exp(-score))
+            stats, failed, kept, chance = _verdict(frame["text"], model, least_chance)
             yield stats[COUNTS].assign(
-                doc_id=frame["doc_id"].to_numpy(),
-                base_failed=failed,
-                kept=~failed & (chance >= least_chance),
-                chance=chance,
+                doc_id=frame["doc_id"].to_numpy(), base_failed=failed, kept=kept, chance=chance
             )
 
     counts = ", ".join(f"{c} long" for c in COUNTS)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
         judged, f"doc_id long, {counts}, base_failed boolean, kept boolean, chance double"
     )
+
+
+def with_good_quality(docs: DataFrame, model: boosting.Trees | None, least_chance: float = LEAST_CHANCE) -> DataFrame:
+    """The rows of ``docs`` that ``quality_rules`` keeps, with all their columns."""
+
+    @pandas_udf(T.BooleanType())
+    def kept(texts: pd.Series) -> pd.Series:
+        parts = [_verdict(frame["text"], model, least_chance)[2] for frame in slices(iter([texts.to_frame("text")]))]
+        return pd.Series(np.concatenate([*parts, np.empty(0, bool)]))
+
+    return docs.where(kept("text"))
+
+
+def _verdict(
+    texts: pd.Series, model: boosting.Trees | None, least_chance: float
+) -> tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]:
+    """Statistics, whether the fixed rules fail, whether the text is kept, and its chance."""
+    stats = document_statistics(texts)
+    score = model.score(_features(stats)) if model else np.full(len(stats), np.inf)
+    failed = ((stats.n_words < 10) | (100 * stats.n_repeat_words > 20 * stats.n_words)).to_numpy()
+    chance = 1 / (1 + np.exp(-score))
+    return stats, failed, ~failed & (chance >= least_chance), chance

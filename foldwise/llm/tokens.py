@@ -70,7 +70,7 @@ class TextEncoder:
                 if end >= len(text):
                     yield ids
                     return
-                splice = self._splice(text, start, end - 2 * min(reach, chunk // 2), end, ids)
+                splice = self._splice(text, start, start + chunk, end, ids)
                 if splice:
                     break
                 reach *= 2
