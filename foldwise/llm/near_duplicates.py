@@ -12,11 +12,14 @@ shingles reaches a threshold; a group is a connected component of these links.
    copies cost as much as one.
 3. Coordinates are banded.  In every bucket all nodes are compared with the smallest
    one only, which keeps the pairs linear in the bucket.
-4. Links found so far are joined into components.  Only buckets that still hold
-   several components are looked at again: nodes outside the bucket's largest
-   component are compared with all nodes of other components.  So no link between
-   different texts that share a bucket is lost, and no group emits all its pairs.
-5. Every candidate is confirmed on the full shingle sets.
+4. Links found so far are joined into components, and looser likenesses into families.
+   In a family that holds several components, the documents outside the largest one are
+   compared with all others, block by block within tasks, which return links only.
+5. Nodes of different families that share a bucket are compared pair by pair.  So no
+   link between different texts that share a bucket is lost, and no group emits all
+   its pairs.
+
+Every link is confirmed on the full shingle sets.
 
 With 30 bands of 5 coordinates a pair of similarity 0.85 shares no bucket with
 probability 2e-8, and one of 0.8 with 7e-6.
@@ -37,9 +40,10 @@ from foldwise.llm.words import WordList, mix, slices
 from foldwise.session import Scratch
 
 BANDS, ROWS = 30, 5
-#: Of 128 sketch bits, two documents of similarity 0.8 differ in 12.8 on average, deviation 3.4;
-#: more than 36 differing bits rule a pair out before its sets are fetched.
-MAX_BITS = 36
+#: Similarity in per cent from which documents belong to one family.
+FAMILY_PERCENT = 60
+#: Documents on each side of a comparison of blocks.
+BLOCK = 256
 
 _OPEN = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -94,20 +98,76 @@ def _sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": frame["doc_id"].to_numpy(), "shingles": [s.view(np.int64) for s in sets]})
 
 
-def _close(a: str, b: str) -> F.Column:
-    differing = sum(F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(2))
-    return differing <= MAX_BITS
+def _close(a: str, b: str, percent: int) -> F.Column:
+    """Whether the 128 sketch bits allow a similarity of ``percent``, six deviations included."""
+    share = (1 - percent / 100) / 2
+    most = 128 * share + 6 * (128 * share * (1 - share)) ** 0.5
+    return sum(F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(2)) <= int(most) + 1
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets have 100 * intersection >= percent * union."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the sizes of their sets' intersection and union."""
     both = (
         pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa")), "a")
         .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb")), "b")
         .withColumn("common", F.size(F.array_intersect("sa", "sb")))
     )
-    union = F.size("sa") + F.size("sb") - F.col("common")
-    return both.where(100 * F.col("common") >= percent * union).select("a", "b")
+    return both.select("a", "b", "common", (F.size("sa") + F.size("sb") - F.col("common")).alias("either"))
+
+
+def _links_of_blocks(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """For each node of the side "few" one link to every other component it reaches among "all"."""
+    few, many = frame[frame["few"]], frame[~frame["few"]]
+    links = []
+    if len(few) and len(many):
+        sizes = many["shingles"].str.len().to_numpy()
+        values = np.concatenate(many["shingles"].to_list())
+        order = np.argsort(values)
+        values, owner = values[order], np.repeat(np.arange(len(many)), sizes)[order]
+        nodes, components = many["node"].to_numpy(), many["component"].to_numpy()
+        for node, component, own in zip(few["node"], few["component"], few["shingles"], strict=True):
+            first = np.searchsorted(values, own)
+            count = np.searchsorted(values, own, side="right") - first
+            hits = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+            common = np.bincount(owner[hits], minlength=len(many))
+            linked = (100 * common >= percent * (len(own) + sizes - common)) & (components != component)
+            _, one = np.unique(components[linked], return_index=True)
+            links += [(node, other) for other in nodes[linked][one]]
+    return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
+
+
+def _family_links(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between components of the same family; ``placed`` has node, family and component."""
+    parts = placed.groupBy("family", "component").count()
+    largest = (
+        parts.groupBy("family")
+        .agg(
+            F.max_by("component", F.struct("count", "component")).alias("largest"),
+            F.sum("count").alias("size"),
+            F.max("count").alias("most"),
+        )
+        .where("most < size")
+        .select(
+            "family",
+            "largest",
+            F.ceil(F.col("size") / BLOCK).alias("blocks"),
+            F.ceil((F.col("size") - F.col("most")) / BLOCK).alias("few_blocks"),
+        )
+    )
+    members = placed.join(largest, "family").join(sets.withColumnRenamed("doc_id", "node"), "node")
+    spread = F.xxhash64("node")
+
+    def side(rows: DataFrame, few: bool, own: str, other: str) -> DataFrame:
+        cells = F.explode(F.sequence(F.lit(0).cast("long"), F.col("few_blocks" if not few else "blocks") - 1))
+        return rows.select(
+            "family", F.pmod(spread, F.col("few_blocks" if few else "blocks")).alias(own), cells.alias(other),
+            F.lit(few).alias("few"), "node", "component", "shingles",
+        ).select("family", "i", "j", "few", "node", "component", "shingles")
+
+    cells = side(members.where("component <> largest"), True, "i", "j").union(side(members, False, "j", "i"))
+    return cells.groupBy("family", "i", "j").applyInPandas(
+        lambda frame: _links_of_blocks(frame, percent), "a long, b long"
+    )
 
 
 def near_duplicates(
@@ -125,6 +185,7 @@ def near_duplicates(
     An empty table gives an empty result; other columns are ignored.
     """
     scratch = Scratch(spark, "near-duplicates")
+    alike = min(percent, FAMILY_PERCENT)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     features = scratch.table(
         docs.mapInPandas(
@@ -155,32 +216,35 @@ def near_duplicates(
     )
     to_first = (
         members.where(F.col("node") != F.col("first"))
-        .where(_close("bits", "first_bits"))
+        .where(_close("bits", "first_bits", alike))
         .select(F.col("first").alias("a"), F.col("node").alias("b"))
         .distinct()
     )
-    links = scratch.table(_confirmed(to_first, sets, percent), "links")
+    likeness = scratch.table(_compared(to_first, sets), "likeness")
+    links = likeness.where(f"100 * common >= {percent} * either").select("a", "b")
     joined = connected_components(scratch, links)
-
-    placed = members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = scratch.table(placed.select("bucket", "node", "bits", "first", "component"), "placed")
-    largest = (
-        placed.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("parts"))
-        .where("parts > 1")
+    families = connected_components(scratch, likeness.where(f"100 * common >= {alike} * either"))
+    placed = scratch.table(
+        families.withColumnRenamed("component", "family")
+        .join(joined, "node", "left")
+        .select("node", "family", F.coalesce("component", "node").alias("component")),
+        "placed",
     )
-    open_buckets = placed.join(largest, "bucket")
-    others = open_buckets.where("component <> largest").alias("x")
-    rest = (
-        others.join(open_buckets.alias("y"), "bucket")
-        .where("x.component <> y.component and x.node <> x.first and y.node <> x.first")
-        .where(_close("x.bits", "y.bits"))
-        .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+    inner = _family_links(placed, sets, percent)
+
+    apart = members.join(placed, "node", "left").withColumn("family", F.coalesce("family", "node"))
+    several = apart.groupBy("bucket").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low < high")
+    apart = apart.join(several.select("bucket"), "bucket").where(F.col("node") != F.col("first"))
+    outer = (
+        apart.alias("x")
+        .join(apart.alias("y"), "bucket")
+        .where("x.family < y.family")
+        .where(_close("x.bits", "y.bits", percent))
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         .distinct()
     )
-    more = scratch.table(_confirmed(rest, sets, percent), "links")
+    outer = _compared(outer, sets).where(f"100 * common >= {percent} * either").select("a", "b")
+    more = scratch.table(inner.union(outer), "links")
     groups = joined if more.isEmpty() else connected_components(scratch, links.union(more))
     scratch.drop(members, placed, sets)
 
