@@ -41,7 +41,7 @@ from foldwise.session import Scratch
 
 BANDS, ROWS = 30, 5
 #: Similarity in per cent from which documents belong to one family.
-FAMILY_PERCENT = 60
+FAMILY_PERCENT = 45
 #: Documents on each side of a comparison of blocks.
 BLOCK = 256
 
@@ -98,10 +98,10 @@ def _sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": frame["doc_id"].to_numpy(), "shingles": [s.view(np.int64) for s in sets]})
 
 
-def _close(a: str, b: str, percent: int) -> F.Column:
-    """Whether the 128 sketch bits allow a similarity of ``percent``, six deviations included."""
+def _close(a: str, b: str, percent: int, deviations: float = 6) -> F.Column:
+    """Whether the 128 sketch bits allow a similarity of ``percent``, give or take some deviations."""
     share = (1 - percent / 100) / 2
-    most = 128 * share + 6 * (128 * share * (1 - share)) ** 0.5
+    most = 128 * share + deviations * (128 * share * (1 - share)) ** 0.5
     return sum(F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(2)) <= int(most) + 1
 
 
@@ -216,7 +216,7 @@ def near_duplicates(
     )
     to_first = (
         members.where(F.col("node") != F.col("first"))
-        .where(_close("bits", "first_bits", alike))
+        .where(_close("bits", "first_bits", alike, deviations=3.5))
         .select(F.col("first").alias("a"), F.col("node").alias("b"))
         .distinct()
     )

@@ -89,17 +89,22 @@ class PieceLattice:
     def best_of_word(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """Score and ids of the ``n`` best segmentations of a word, best first."""
         ending, best = self._lattice(word)
-        heap = [(-best[-1], 0, len(word), 0.0, ())]
+        # Among equals, the search that is nearest to the start goes on.
+        heap: list = [(-best[-1], len(word), 0, 0.0, None)]
         pushed, out = 0, []
         while heap and len(out) < n:
-            _, _, at, behind, ids = heapq.heappop(heap)
+            _, at, _, behind, rest = heapq.heappop(heap)
             if at == 0:
-                out.append((behind, ids))
+                ids: list[int] = []
+                while rest:
+                    piece, rest = rest
+                    ids += piece
+                out.append((behind, tuple(ids)))
                 continue
             for start, score, piece in ending[at]:
                 pushed += 1
                 total = behind + score
-                heapq.heappush(heap, (-(best[start] + total), pushed, start, total, piece + ids))
+                heapq.heappush(heap, (-(best[start] + total), start, pushed, total, (piece, rest)))
         return out
 
     def _first(self, word: str) -> tuple[float, float, bytes]:
