@@ -50,7 +50,8 @@ def _steps(scratch: Scratch, calls: DataFrame) -> DataFrame:
             .join(every, ["conv_id", "call_id"], "left_anti")
         )
         newest = scratch.table(ready, "steps")
-        every = every.union(newest)
+        # Written anew, so that the plan of a pass doesn't grow with the number of passes.
+        every = scratch.table(every.union(newest), "steps")
     return every
 
 
