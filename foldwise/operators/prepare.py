@@ -109,24 +109,24 @@ def _describe_counts(rows) -> str:
 
 
 def fit_label_encoding(
-    df: DataFrame, id_col: str, label_col: str, positive: str | None = None, limit: int = 1000
+    df: DataFrame, id_col: str, label_col: str, positive: str | None = None
 ) -> tuple[LabelEncoding, DataFrame]:
     """Check that the label has exactly two non-null classes and encode them.
 
     The class of the row with the lowest key becomes 0.0 and the other 1.0,
     unless ``positive`` names the class that gets 1.0.  Returns the encoding
-    and the label map ``(raw_label, label, first_row, n_rows)``.  Only the
-    per-class counts reach the driver, at most ``limit`` of them.
+    and the label map ``(raw_label, label, first_row, n_rows)``.  Only
+    per-class counts reach the driver: of three classes at most, or of all of
+    them for the error that names every count.
     """
     stats = _class_stats(df, id_col, label_col)
-    rows = stats.orderBy(F.col("first_row").asc_nulls_last()).limit(limit + 1).collect()
+    rows = stats.orderBy(F.col("first_row").asc_nulls_last()).limit(3).collect()
     non_null = [r for r in rows if r["raw_label"] is not None]
     if len(rows) != 2 or len(non_null) != 2:
-        shown = _describe_counts(rows[:limit])
-        more = " (more classes not shown)" if len(rows) > limit else ""
+        shown = _describe_counts(stats.orderBy(F.col("first_row").asc_nulls_last()).collect())
         raise DataValidationError(
             f"label column {label_col!r} must hold exactly two non-null classes; "
-            f"found counts {{{shown}}}{more}"
+            f"found counts {{{shown}}}"
         )
     if positive is None:
         zero, one = non_null[0]["raw_label"], non_null[1]["raw_label"]
@@ -364,10 +364,10 @@ def validate_packed(
         problems.append(f"{r['rows_missing']} rows with a null or NaN feature")
     dup = (
         packed.select("row_id").where(F.col("row_id").isNotNull())
-        .groupBy("row_id").count().where("count > 1").limit(5).collect()
+        .groupBy("row_id").count().where("count > 1").count()
     )
     if dup:
-        problems.append(f"repeated row ids, e.g. {[d['row_id'] for d in dup]}")
+        problems.append(f"{dup} repeated row ids")
     if problems:
         who = f"{estimator_name} cannot fit" if require_non_negative else "cannot fit"
         raise DataValidationError(f"{who}: " + "; ".join(problems))

@@ -111,13 +111,13 @@ def attach_outcomes(profiles: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def encode_attached(attached: DataFrame, limit: int = 1000) -> tuple[LabelEncoding, DataFrame]:
+def encode_attached(attached: DataFrame) -> tuple[LabelEncoding, DataFrame]:
     """Encode the attached outcomes 0/1 (class of the lowest row id is 0);
     fail with the class counts unless exactly two classes remain."""
     stats = attached.groupBy("raw_label").agg(F.min("row_id").alias("first_row"), F.count(F.lit(1)).alias("n_rows"))
-    rows = stats.orderBy(F.col("first_row").asc_nulls_last()).limit(limit + 1).collect()
+    rows = stats.orderBy(F.col("first_row").asc_nulls_last()).limit(3).collect()
     if len(rows) != 2:
-        shown = ", ".join(f"{r['raw_label']!r}: {r['n_rows']}" for r in rows[:limit])
+        shown = ", ".join(f"{r['raw_label']!r}: {r['n_rows']}" for r in stats.orderBy(F.col("first_row").asc_nulls_last()).collect())
         raise DataValidationError(f"attached outcomes must hold exactly two classes; found {{{shown}}}")
     enc = LabelEncoding(zero=rows[0]["raw_label"], one=rows[1]["raw_label"])
     out = attached.select(

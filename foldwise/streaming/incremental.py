@@ -4,12 +4,10 @@ Both jobs are Structured Streaming queries over a folder of Parquet files
 that grows as records are exported.  Each keeps only a sufficient statistic
 as streaming state and publishes it per micro-batch:
 
-* Fold metrics keep the number of held-out rows per group, true label,
-  predicted label and score (the *score counts* of
-  :mod:`foldwise.operators.metrics`).  Repeated exports are dropped first,
-  with a watermark on the export time: copies of a row share every column,
-  export time included, so the state of the deduplication is bounded by the
-  watermark delay.  Failed scorings are left out.
+* Fold metrics keep the few columns of each held-out row that metrics need.
+  Rows count however late they arrive, and repeated exports are told by their
+  key when the table is read, so the stream itself needs no state.  Failed
+  scorings are left out.
 * Timing summaries keep, per fold of a fit, the highest attempt that has
   seconds.  A maximum is unchanged by repeats, so repeated records need no
   deduplication state, and a retry arriving after its failed attempt simply
@@ -73,27 +71,23 @@ def start_fold_metrics_stream(
     spark: SparkSession,
     source_dir: str,
     state_dir: str,
-    watermark: str = "1 day",
     max_files_per_trigger: int | None = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start maintaining score counts of the held-out predictions in ``source_dir``."""
+    """Start taking in the held-out predictions that arrive in ``source_dir``."""
     reader = spark.readStream.schema(HOLDOUT_SCORES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     rows = reader.parquet(source_dir)
     ok = rows.where(F.col("prediction").isNotNull() & F.col("raw_score").isNotNull())
-    distinct = ok.withWatermark("exported_at", watermark).dropDuplicatesWithinWatermark(M.SCORE_ROW_KEYS)
-    counts = distinct.groupBy(
-        *M.GROUP_KEYS, "label", "prediction", F.col("raw_score").alias("score")
-    ).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
-    return _run(counts, state_dir, "score_counts", available_now, max_files_per_trigger)
+    narrow = ok.select(*M.GROUP_KEYS, "sample_id", "label", "prediction", "raw_score")
+    return _run(narrow, state_dir, "scored_rows", available_now, max_files_per_trigger)
 
 
 def current_score_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     """The score counts as of the last completed micro-batch."""
-    keys = M.GROUP_KEYS + ["label", "prediction", "score"]
-    return _latest(spark, os.path.join(state_dir, "score_counts"), keys)
+    rows = spark.read.parquet(os.path.join(state_dir, "scored_rows"))
+    return M.score_counts(M.scored_rows(rows))
 
 
 def current_fold_metrics(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from foldwise.streaming import incremental as S
 
 
 def _write_chunk(df, folder, i):
-    df.write.mode("overwrite").parquet(os.path.join(folder, f"chunk={i:03d}"))
+    """Several files, in each of which old and new rows mix."""
+    df.repartition(4).write.mode("overwrite").parquet(os.path.join(folder, f"chunk={i:03d}"))
 
 
 def _chunks(df, col, n):
@@ -38,6 +39,7 @@ def test_fold_metrics_stream_equals_batch(spark, sf001):
     S.start_fold_metrics_stream(spark, src, state).awaitTermination()
     for i in range(2, 4):
         _write_chunk(parts[i], src, i)
+    _write_chunk(parts[0], src, 4)  # late repeats of rows that have long been counted
     S.start_fold_metrics_stream(spark, src, state).awaitTermination()
     got = S.current_fold_metrics(spark, state)
     expected = M.fold_metrics(M.score_counts(M.scored_rows(scores)))
