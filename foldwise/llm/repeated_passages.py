@@ -7,10 +7,14 @@ same min-hash.  A document of n words has about 2n / t windows of at least t wor
 Two passages of similarity s get the same min-hash with probability s, so near-
 duplicate passages meet in windows with equal signatures; equal passages always do.
 
-Windows with equal signatures are joined with the one in the smallest document, not
-with each other, which keeps candidates linear in the number of windows.  The
-overlap of the two windows around the common shingle bounds where the passages can
-be.  The bytes of these intervals are then fetched and compared in full.
+Windows with equal signatures are first joined with the one in the smallest document,
+which keeps candidates linear in the number of windows.  The overlap of the two windows
+around the common shingle bounds where the passages can be.  The bytes of these
+intervals are then fetched and compared in full.
+
+The smallest document may hold the common shingle without the passage.  So windows
+whose common shingle lies in no passage found so far are compared with those of all
+smaller documents, block by block within tasks, which return passages only.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from foldwise.llm.words import SHINGLE, WordList, mix, slices
+from foldwise.llm.words import SHINGLE, SLICE_BYTES, WordList, mix, slices
 from foldwise.session import Scratch
 
 HASHES = 3
@@ -153,34 +157,166 @@ def matched_passages(
     return found
 
 
+class _Parts:
+    """Parts of texts, compared two at a time; ``bases`` are the bytes before each part in its text."""
+
+    def __init__(self, parts: list[bytes], bases: np.ndarray):
+        words = WordList(parts)
+        self.shingles, at = words.windows()
+        self.cuts = np.searchsorted(at, words.offsets)
+        shift = np.repeat(bases - words.text_starts[:-1], np.diff(self.cuts))
+        self.starts, self.ends = words.starts[at] + shift, words.ends[at + SHINGLE - 1] + shift
+
+    def of(self, i: int) -> np.ndarray:
+        """The shingles of part ``i`` in order."""
+        return self.shingles[self.cuts[i] : self.cuts[i + 1]]
+
+    def matched(self, i: int, k: int, passage_words: int, similarity: float) -> Iterator[tuple]:
+        """Start, end and words of each passage of part ``i`` that part ``k`` has, its start and end there, similarity."""
+        a, b = self.cuts[i], self.cuts[k]
+        for first, last, there, until, score in matched_passages(self.of(i), self.of(k), passage_words, similarity):
+            yield (
+                self.starts[a + first], self.ends[a + last], last - first + SHINGLE,
+                self.starts[b + there], self.ends[b + until], score,
+            )
+
+
+def _rows(found: list[tuple]) -> pd.DataFrame:
+    return pd.DataFrame(found, columns=[x.split()[0] for x in REPEATS.split(", ")])
+
+
 def _compared(frames: Iterator[pd.DataFrame], passage_words: int, similarity: float) -> Iterator[pd.DataFrame]:
-    names = [x.split()[0] for x in REPEATS.split(", ")]
     for frame in slices(frames, "part"):
         n = len(frame)
-        words = WordList([*frame["part"], *frame["source_part"]])
-        shingles, at = words.windows()
-        cuts = np.searchsorted(at, words.offsets)
-        starts, ends, texts = words.starts, words.ends, words.text_starts
-        rows = []
-        for i, row in enumerate(frame.itertuples(index=False)):
-            a, b = cuts[i], cuts[n + i]
-            base, source_base = row.first - texts[i], row.source_first - texts[n + i]
-            for first, last, there, until, score in matched_passages(
-                shingles[a : cuts[i + 1]], shingles[b : cuts[n + i + 1]], passage_words, similarity
-            ):
-                rows.append(
-                    (
-                        row.doc_id,
-                        starts[at[a + first]] + base,
-                        ends[at[a + last] + SHINGLE - 1] + base,
-                        last - first + SHINGLE,
-                        row.source_doc_id,
-                        starts[at[b + there]] + source_base,
-                        ends[at[b + until] + SHINGLE - 1] + source_base,
-                        score,
-                    )
-                )
-        yield pd.DataFrame(rows, columns=names)
+        parts = _Parts([*frame["part"], *frame["source_part"]], np.concatenate((frame["first"], frame["source_first"])))
+        yield _rows(
+            [
+                (row.doc_id, start, end, words, row.source_doc_id, there, until, score)
+                for i, row in enumerate(frame.itertuples(index=False))
+                for start, end, words, there, until, score in parts.matched(i, n + i, passage_words, similarity)
+            ]
+        )
+
+
+def _fewest_distinct(values: np.ndarray, size: int) -> int:
+    """The least number of distinct values in any ``size`` values in a row."""
+    n = len(values)
+    order = np.argsort(values, kind="stable")
+    before = np.full(n, -1)
+    same = values[order[1:]] == values[order[:-1]]
+    before[order[1:][same]] = order[:-1][same]
+    # A value is new to all stretches that begin after its last occurrence.
+    at = np.arange(n)
+    changes = np.bincount(np.maximum(before, at - size) + 1, minlength=n + 1) - np.bincount(at + 1, minlength=n + 1)
+    return int(np.cumsum(changes)[: n - size + 1].min())
+
+
+def _compared_in_block(frame: pd.DataFrame, passage_words: int, similarity: float) -> pd.DataFrame:
+    """Passages of the windows on the side "open" that a smaller document on the other side has.
+
+    A window is done once its common shingle lies in a passage.  Any passage around that
+    shingle has ``enough`` shingles in common, so at least one besides the most frequent
+    ``enough - 1``.  Only windows that share such a one are looked at.
+    """
+    frame = frame.sort_values("open", ascending=False, kind="stable")
+    n, doc_ids = int(frame["open"].sum()), frame["doc_id"].to_numpy()
+    if n == 0 or n == len(frame) or doc_ids[:n].max() <= doc_ids[n:].min():
+        return _rows([])
+    parts = _Parts(frame["part"].to_list(), frame["first"].to_numpy())
+    others = [np.unique(parts.of(k)) for k in range(n, len(frame))]
+    values, owner = np.concatenate(others), np.repeat(np.arange(len(others)), list(map(len, others)))
+    order = np.argsort(values)
+    values, owner = values[order], owner[order]
+    least, found = passage_words - SHINGLE + 1, []
+    for i, seed in enumerate(frame["seed"].to_numpy()[:n]):
+        own = parts.of(i)
+        if len(own) < least:
+            continue
+        at = int(np.searchsorted(parts.starts[parts.cuts[i] : parts.cuts[i + 1]], seed))
+        around = own[max(0, min(at, len(own) - 1) - least + 1) : at + least]
+        enough = max(1, int(np.ceil(similarity * _fewest_distinct(around, least) - 1e-9)))
+        own = np.unique(own)
+        first = np.searchsorted(values, own)
+        count = np.searchsorted(values, own, side="right") - first
+        rare = np.argsort(count)[: max(0, len(own) - enough + 1)]
+        first, count = first[rare], count[rare]
+        hits = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+        common = np.bincount(owner[hits], minlength=len(others))
+        near = np.flatnonzero((common > 0) & (doc_ids[n:] < doc_ids[i]))
+        for k in near[np.argsort(-common[near], kind="stable")]:
+            if len(np.intersect1d(own, others[k], assume_unique=True)) < enough:
+                continue
+            passages = list(parts.matched(i, n + k, passage_words, similarity))
+            found += [(doc_ids[i], *x[:3], doc_ids[n + k], *x[3:]) for x in passages]
+            if any(x[0] <= seed < x[1] for x in passages):
+                break
+    return _rows(found)
+
+
+def _among_members(
+    scratch: Scratch, members: DataFrame, docs: DataFrame, found: DataFrame, passage_words: int, similarity: float
+) -> DataFrame:
+    """Passages that windows of equal signature share where ``found`` has none; ``members`` are these windows."""
+    spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    members = (
+        members.join(spans, "doc_id", "left")
+        .withColumn("open", F.expr("NOT coalesce(exists(spans, x -> x.start <= seed AND seed < x.end), false)"))
+        .select("signature", "doc_id", "seed", "first", "last", "open")
+    )
+    members = scratch.table(members, "members")
+
+    def reach(side: F.Column) -> F.Column:
+        # As far as any open window, and a fifth more for edits.
+        most = F.max(F.when(F.col("open"), side))
+        return most + F.ceil(most / 5) + 64
+
+    groups = (
+        members.groupBy("signature")
+        .agg(
+            F.min("doc_id").alias("lowest"),
+            F.max(F.when(F.col("open"), F.col("doc_id"))).alias("highest"),
+            reach(F.col("seed") - F.col("first")).alias("before"),
+            reach(F.col("last") - F.col("seed")).alias("after"),
+        )
+        .where("lowest < highest")
+    )
+    placed = scratch.table(
+        members.join(groups, "signature")
+        .where("open OR doc_id < highest")
+        .select(
+            "signature", "doc_id", "seed", "open",
+            F.greatest("first", F.col("seed") - F.col("before")).cast("int").alias("first"),
+            F.least("last", F.col("seed") + F.col("after")).cast("int").alias("last"),
+        ),
+        "placed",
+    )
+    scratch.drop(members)
+    size = F.col("last") - F.col("first")
+    blocks = placed.groupBy("signature").agg(
+        F.ceil(F.sum(size) / SLICE_BYTES).alias("blocks"),
+        F.ceil(F.sum(F.when(F.col("open"), size)) / SLICE_BYTES).alias("open_blocks"),
+    )
+    parts = (
+        placed.join(blocks, "signature")
+        .join(docs.hint("shuffle_hash"), "doc_id")
+        .withColumn("part", _part("first", "last"))
+        .drop("text", "last")
+    )
+    spread = F.xxhash64("doc_id", "seed")
+
+    def side(rows: DataFrame, is_open: bool) -> DataFrame:
+        own, other = ("open_blocks", "blocks") if is_open else ("blocks", "open_blocks")
+        mine, every = F.pmod(spread, F.col(own)), F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
+        rows = rows.select("signature", mine.alias("mine"), every.alias("every"), "doc_id", "seed", "first", "part")
+        i, j = ("mine", "every") if is_open else ("every", "mine")
+        return rows.select(
+            "signature", F.col(i).alias("i"), F.col(j).alias("j"), F.lit(is_open).alias("open"), "doc_id", "seed", "first", "part"
+        )
+
+    cells = side(parts.where("open"), True).union(side(parts, False))
+    return cells.groupBy("signature", "i", "j").applyInPandas(
+        lambda frame: _compared_in_block(frame, passage_words, similarity), REPEATS
+    )
 
 
 def repeated_passages(
@@ -240,7 +376,6 @@ def repeated_passages(
         )
     )
     pairs = scratch.table(pairs, "pairs")
-    scratch.drop(met)
     found = (
         pairs.join(docs.withColumnRenamed("doc_id", "source_doc_id"), "source_doc_id")
         .withColumn("source_part", _part("source_first", "source_last"))
@@ -250,7 +385,12 @@ def repeated_passages(
         .drop("text", "last")
         .mapInPandas(lambda frames: _compared(frames, passage_words, similarity), REPEATS)
     )
-    return scratch.table(found, "passages")
+    found = scratch.table(found, "passages")
+    members = met.where("doc_id > source_doc_id")
+    more = _among_members(scratch, members, docs, found, passage_words, similarity)
+    every = scratch.table(found.union(more).distinct(), "passages")
+    scratch.drop(met, found)
+    return every
 
 
 def _part(first: str, last: str) -> F.Column:

@@ -120,6 +120,20 @@ def test_repeated_passages(spark, odd_docs):
     assert len(rest[10].split()) == 110
 
 
+def test_passages_that_the_smallest_document_lacks(spark):
+    """Made-up documents: every phrase of the passage stands in document 0, but never the passage."""
+    rng = np.random.default_rng(3)
+    words = [f"w{i}" for i in range(100_000)]
+    passage = list(rng.choice(words, 60))
+    phrases = [w for i in range(0, 56, 4) for w in [*passage[i : i + 8], *rng.choice(words, 60)]]
+    texts = {0: phrases, **{i: [*rng.choice(words, 70), *passage, *rng.choice(words, 70)] for i in (1, 2, 3)}}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    found = repeated_passages(spark, docs)
+    assert {(r.doc_id, r.n_words) for r in found.collect()} == {(2, 60), (3, 60)}
+    rest = {r.doc_id: r.text.split() for r in without_passages(docs, found).collect()}
+    assert [len(rest[i]) for i in range(4)] == [len(phrases), 200, 140, 140]
+
+
 def test_tokens_and_packing(spark, odd_docs):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     ids = {r.doc_id: library.encode(r.text or "", add_special_tokens=False).ids for r in odd_docs.collect()}
