@@ -28,31 +28,72 @@ JSON_TYPES = {
 def _steps(scratch: Scratch, calls: DataFrame) -> DataFrame:
     """(conv_id, call_id, step): 0 for calls that need no other, else one more than the last they need.
 
-    Each pass places the calls whose needs are all placed.  Calls that wait for each
-    other, or for a call that does not exist, are never placed.
+    Every call follows one of its needs, at first the latest in the conversation, and
+    the lengths of these paths are found by doubling.  Calls that have a need with a
+    longer path then follow that one, until no call has.  Calls that wait for each
+    other, or for a call that does not exist, have no end of their path and are left out.
     """
-    placed = scratch.table(
-        calls.where(F.size("after") == 0).select("conv_id", "call_id", F.lit(0).alias("step")), "steps"
-    )
-    waiting = scratch.table(
-        calls.where(F.size("after") > 0).select("conv_id", "call_id", F.explode("after").alias("need"), F.size("after").alias("needs")),
+    key = ["conv_id", "call_id"]
+    known = calls.select("conv_id", F.col("call_id").alias("need"), F.struct("turn", "place").alias("said"))
+    needs = scratch.table(
+        calls.select(*key, F.size("after").alias("needs"), F.explode("after").alias("need"))
+        .join(known, ["conv_id", "need"], "left")
+        .withColumn("missing", F.col("said").isNull()),
         "needs",
     )
-    newest, every = placed, placed
-    while not newest.isEmpty():
-        known = every.select("conv_id", F.col("call_id").alias("need"), F.col("step").alias("before"))
-        ready = (
-            waiting.join(known, ["conv_id", "need"])
-            .groupBy("conv_id", "call_id", "needs")
-            .agg(F.count("*").alias("met"), (F.max("before") + 1).alias("step"))
-            .where("met = needs")
-            .select("conv_id", "call_id", "step")
-            .join(every, ["conv_id", "call_id"], "left_anti")
+    first = calls.where(F.size("after") == 0).select(*key, F.lit(None).cast("string").alias("next"), F.lit(0).alias("step"))
+    follows = needs.groupBy(key).agg(F.max_by(F.struct("need", "missing"), F.struct("missing", "said")).alias("f"))
+    follows = scratch.table(follows.select(*key, "f.*"), "follows")
+    while True:
+        steps = _path_lengths(
+            scratch,
+            first.union(
+                follows.select(*key, F.expr("if(missing, null, need)"), F.expr("if(missing, null, 1)"))
+            ),
+        )
+        # A path without end counts as longer than any other.
+        before = steps.select("conv_id", F.col("call_id").alias("need"), F.col("step").alias("before"))
+        length = F.coalesce("before", F.lit(2**31 - 1))
+        longest = (
+            needs.where("needs > 1")
+            .join(before, ["conv_id", "need"], "left")
+            .groupBy(key)
+            .agg(F.max(length).alias("before"), F.max_by(F.struct("need", "missing"), length).alias("better"))
+        )
+        better = scratch.table(longest.join(steps, key).where("step <= before").select(*key, "better"), "better")
+        if better.isEmpty():
+            return steps.where("step IS NOT NULL")
+        follows = scratch.table(
+            follows.join(better, key, "left").select(
+                *key,
+                F.expr("if(better IS NULL, need, better.need)").alias("need"),
+                F.expr("if(better IS NULL, missing, better.missing)").alias("missing"),
+            ),
+            "follows",
+        )
+
+
+def _path_lengths(scratch: Scratch, paths: DataFrame) -> DataFrame:
+    """(conv_id, call_id, step): the length of each path, null if it has no end.
+
+    ``paths`` has the next call, null at the end, and the steps to it.  Each pass
+    doubles how far a call sees.
+    """
+    paths = scratch.table(paths.withColumn("ended", F.lit(False)), "paths")
+    while True:
+        on = paths.select("conv_id", F.col("call_id").alias("next"), F.col("next").alias("far"), F.col("step").alias("more"))
+        longer = (
+            paths.where("next IS NOT NULL")
+            .join(on, ["conv_id", "next"])
+            .select("conv_id", "call_id", F.col("far").alias("next"), (F.col("step") + F.col("more")).alias("step"))
+            .withColumn("ended", F.col("next").isNull())
         )
-        newest = scratch.table(ready, "steps")
-        # Written anew, so that the plan of a pass doesn't grow with the number of passes.
-        every = scratch.table(every.union(newest), "steps")
-    return every
+        after = scratch.table(paths.where("next IS NULL").withColumn("ended", F.lit(False)).union(longer), "paths")
+        scratch.drop(paths)
+        paths = after
+        # If no path ended, those still open run in circles.
+        if paths.where("ended").isEmpty():
+            return paths.select("conv_id", "call_id", F.expr("if(next IS NULL, step, null)").alias("step"))
 
 
 def _problem() -> F.Column:

@@ -20,8 +20,9 @@ from foldwise.llm.repeated_passages import repeated_passages, without_passages
 from foldwise.llm.segmentation import PieceLattice, segmentations, words_of
 from foldwise.llm.sharding import even_tree, sharded
 from foldwise.llm.tokens import encoder, ranks_path, token_counts
-from foldwise.llm.tool_calls import linked_tool_calls
+from foldwise.llm.tool_calls import _steps, linked_tool_calls
 from foldwise.llm.url_filters import fit_url_model, labelled_by_terms, url_verdicts
+from foldwise.session import Scratch
 
 SCHEMA = "doc_id long, text string, lang string, key string, node long"
 
@@ -264,6 +265,20 @@ def test_tool_calls(spark):
     assert found[1, "x"].message == '{"arguments":{"m":"é","n":2},"id":"x","name":"sum","result":{"a":[2,3],"b":1}}'
 
 
+def test_long_chains_of_tool_calls_take_few_passes(spark):
+    """Made-up calls: a long chain, needs of different depth, circles and a missing call."""
+    after = {f"c{i}": [f"c{i - 1}"] if i else [] for i in range(100)}
+    # The latest need of "late" is not the deepest.
+    after |= {"x": [], "late": ["c70", "x"], "later": ["late", "c3"]}
+    after |= {"a": ["b"], "b": ["a", "c1"], "out": ["c5", "a"], "lost": ["c1", "never"], "on": ["lost"]}
+    rows = [(1, name, i, 0, needs) for i, (name, needs) in enumerate(after.items())]
+    calls = spark.createDataFrame(rows, "conv_id long, call_id string, turn int, place int, after array<string>")
+    scratch = Scratch(spark, "chains")
+    found = {r.call_id: r.step for r in _steps(scratch, calls).collect()}
+    assert found == {f"c{i}": i for i in range(100)} | {"x": 0, "late": 71, "later": 72}
+    assert scratch._count < 50
+
+
 def test_empty_tables(spark, odd_docs):
     none = odd_docs.limit(0)
     assert near_duplicates(spark, none).count() == 0
