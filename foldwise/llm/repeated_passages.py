@@ -111,7 +111,8 @@ def matched_passages(
 ) -> list[tuple[int, int, int, int, float]]:
     """Passages of ``text`` with a near-duplicate in ``source``, both given as shingles in order.
 
-    Runs of equal shingles are merged across edits while the share of common shingles
+    Where a run of equal shingles begins, every occurrence in the source is tried and
+    followed both ways.  Runs are merged across edits while the share of common shingles
     stays high enough; a merged passage is then confirmed on its sets.  One shingle over
     and over, as in a text that repeats a word, counts as one on this way.  Returns
     first and last shingle in text and in source, and the similarity of the sets.
@@ -120,40 +121,42 @@ def matched_passages(
         return []
     text, text_from, text_to = _without_stutter(text)
     source, source_from, source_to = _without_stutter(source)
-    values, where = np.unique(source, return_index=True)
-    slot = np.minimum(np.searchsorted(values, text), len(values) - 1)
-    hits = np.flatnonzero(values[slot] == text)
-    runs, p, shift = [], 0, None
+    order = np.argsort(source, kind="stable")
+    low, high = (np.searchsorted(source[order], text, side=side) for side in ("left", "right"))
+    hits, p, found_runs = np.flatnonzero(low < high), 0, set()
     while p < len(hits):
-        i = int(hits[p])
-        follows = shift is not None and 0 <= i + shift < len(source) and source[i + shift] == text[i]
-        j = i + shift if follows else int(where[slot[i]])
-        n = _shared_run(text[i:], source[j:])
-        runs.append((i, i + n - 1, j, j + n - 1))
-        shift, p = j - i, int(np.searchsorted(hits, i + n))
-
-    merged: list[tuple[tuple[int, int, int, int], int, list]] = []
-    for run in runs:
-        size = run[1] - run[0] + 1
-        if merged and run[2] > merged[-1][0][3]:
-            (a, _, c, _), common, parts = merged[-1]
-            joint = common + size
-            if joint >= similarity * (run[1] - a + 1 + run[3] - c + 1 - joint):
-                merged[-1] = ((a, run[1], c, run[3]), joint, [*parts, run])
-                continue
-        merged.append((run, size, [run]))
+        i, end = int(hits[p]), 0
+        for j in order[low[i] : high[i]].tolist():
+            n, before = _shared_run(text[i:], source[j:]), _shared_run(text[:i][::-1], source[:j][::-1])
+            found_runs.add((i - before, i + n - 1, j - before, j + n - 1))
+            end = max(end, i + n)
+        p = int(np.searchsorted(hits, end))
+
+    # For each run the merged passage that ends with it and has most in common.
+    runs = np.array(sorted(found_runs), np.int64).reshape(-1, 4)
+    merged, common = runs.copy(), runs[:, 1] - runs[:, 0] + 1
+    for r in range(1, len(runs)):
+        a, b, c, d = runs[r]
+        from_text, to_text, from_source, to_source = merged[:r].T
+        new = np.minimum(b - np.maximum(a - 1, to_text), d - np.maximum(c - 1, to_source))
+        joint = common[:r] + new
+        fits = (new > 0) & (from_source <= c) & (joint >= similarity * (b - from_text + d - from_source + 2 - joint))
+        best = int(np.argmax(np.where(fits, joint, 0)))
+        if fits[best] and joint[best] > common[r]:
+            merged[r], common[r] = (from_text[best], b, from_source[best], d), joint[best]
 
     least, found = passage_words - SHINGLE + 1, []
-    for span, _, parts in merged:
-        for a, b, c, d in (span, *(parts if len(parts) > 1 else ())):
-            if min(text_to[b] - text_from[a], source_to[d] - source_from[c]) + 1 >= least:
-                x, y = np.unique(text[a : b + 1]), np.unique(source[c : d + 1])
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                score = common / (len(x) + len(y) - common)
-                if score >= similarity:
-                    found.append((text_from[a], text_to[b], source_from[c], source_to[d], score))
-                    if (a, b, c, d) == span:
-                        break
+    spans = np.unique(np.concatenate((merged, runs)), axis=0)
+    sizes = text_to[spans[:, 1]] - text_from[spans[:, 0]] + 1
+    long = np.minimum(sizes, source_to[spans[:, 3]] - source_from[spans[:, 2]] + 1) >= least
+    for a, b, c, d in spans[long][np.argsort(-sizes[long], kind="stable")]:
+        if any(x[0] <= text_from[a] and text_to[b] <= x[1] for x in found):
+            continue
+        x, y = np.unique(text[a : b + 1]), np.unique(source[c : d + 1])
+        both = len(np.intersect1d(x, y, assume_unique=True))
+        score = both / (len(x) + len(y) - both)
+        if score >= similarity:
+            found.append((text_from[a], text_to[b], source_from[c], source_to[d], score))
     return found
 
 
@@ -358,10 +361,19 @@ def repeated_passages(
     sources = (
         met.where("doc_id = source_doc_id")
         .groupBy("signature")
-        .agg(F.min(F.struct("seed", "first", "last")).alias("s"))
+        .agg(
+            F.struct(
+                F.min("first").alias("first"),
+                F.max("last").alias("last"),
+                F.min("seed").alias("seed"),
+                F.max("seed").alias("last_seed"),
+                F.max(F.col("seed") - F.col("first")).alias("before"),
+                F.max(F.col("last") - F.col("seed")).alias("after"),
+            ).alias("s")
+        )
     )
-    before = F.least(F.col("seed") - F.col("first"), F.col("s.seed") - F.col("s.first"))
-    after = F.least(F.col("last") - F.col("seed"), F.col("s.last") - F.col("s.seed"))
+    before = F.least(F.col("seed") - F.col("first"), F.col("s.before"))
+    after = F.least(F.col("last") - F.col("seed"), F.col("s.after"))
     # Edits may lengthen one side: a fifth more is read there.
     before, after = (x + F.ceil(x / 5) + 64 for x in (before, after))
     pairs = (
@@ -372,7 +384,7 @@ def repeated_passages(
             F.min(F.greatest("first", F.col("seed") - before)).alias("first"),
             F.max(F.least("last", F.col("seed") + after)).alias("last"),
             F.min(F.greatest("s.first", F.col("s.seed") - before)).alias("source_first"),
-            F.max(F.least("s.last", F.col("s.seed") + after)).alias("source_last"),
+            F.max(F.least("s.last", F.col("s.last_seed") + after)).alias("source_last"),
         )
     )
     pairs = scratch.table(pairs, "pairs")

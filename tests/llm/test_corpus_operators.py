@@ -16,7 +16,7 @@ from foldwise.llm.exact_duplicates import exact_duplicates
 from foldwise.llm.near_duplicates import near_duplicates
 from foldwise.llm.packing import END_ID, packed_documents
 from foldwise.llm.quality_rules import fit_quality, quality_rules
-from foldwise.llm.repeated_passages import repeated_passages, without_passages
+from foldwise.llm.repeated_passages import matched_passages, repeated_passages, without_passages
 from foldwise.llm.segmentation import PieceLattice, segmentations, words_of
 from foldwise.llm.sharding import even_tree, sharded
 from foldwise.llm.tokens import encoder, ranks_path, token_counts
@@ -135,6 +135,17 @@ def test_passages_that_the_smallest_document_lacks(spark):
     assert [len(rest[i]) for i in range(4)] == [len(phrases), 200, 140, 140]
 
 
+def test_passage_whose_opening_also_stands_earlier():
+    """Made-up shingles: the passage's first 11 also stand further up in the source."""
+    passage, other = np.arange(56, dtype=np.uint64), np.arange(1000, 1200, dtype=np.uint64)
+    source = np.concatenate((other[:20], passage[:11], other[20:39], passage, other[39:60]))
+    text = np.concatenate((other[100:130], passage, other[130:150]))
+    assert matched_passages(text, source, 50, 0.8) == [(30, 85, 50, 105, 1.0)]
+    text[60:65] += np.uint64(5000)
+    (found,) = matched_passages(text, source, 50, 0.8)
+    assert found[:4] == (30, 85, 50, 105)
+
+
 def test_tokens_and_packing(spark, odd_docs):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     ids = {r.doc_id: library.encode(r.text or "", add_special_tokens=False).ids for r in odd_docs.collect()}
