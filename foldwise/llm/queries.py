@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.llm import (
+    collocations,
     exact_duplicates as exact,
     near_duplicates as near,
     packing,
     quality_rules as quality,
     repeated_passages as passages,
+    secrets,
     segmentation,
     sharding,
     tokens,
     url_filters,
+    whitening,
 )
 
 SHARDS = 8
@@ -83,3 +86,23 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every document, and the one it has once a ninth shard is added."""
     docs = _table(spark, data_dir, "documents")
     return sharding.sharded(docs, sharding.even_tree(SHARDS), sharding.even_tree(SHARDS + 1))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of two and three words that belong together most in each language."""
+    return collocations.collocations(spark, _table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first components of every embedding, uncorrelated and of unit variance, a row each."""
+    rows = whitening.whitened(spark, _table(spark, data_dir, "embeddings"))
+    each = "posexplode(arrays_zip(whitened, explained)) AS (place, part)"
+    return rows.select("*", F.expr(each)).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", F.expr("try_cast(deviation AS bigint)").alias("deviation"),
+        "part.whitened", "part.explained", "identity_error",
+    )
+
+
+def published_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passwords and keys in every document, examples told apart from live ones by who publishes them."""
+    return secrets.secret_scan(spark, _table(spark, data_dir, "documents"))
