@@ -34,8 +34,8 @@ COVERED_PERCENT = 50
 TOP = 2000
 
 #: Texts are hashed in slices of about so many bytes, and counted in blocks of so many words.
-SLICE_BYTES = 1 << 19
-BLOCK_WORDS = 1 << 19
+SLICE_BYTES = 1 << 18
+BLOCK_WORDS = 1 << 17
 #: Numbers on each side of a tile.
 TILE = 512
 #: Bits of the bitmap of frequent phrases; with more phrases it only saves less work.
