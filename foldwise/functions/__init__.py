@@ -5,7 +5,7 @@ from foldwise.functions.exprs import (
     hash_prefix_int,
     quote_ident,
     ratio,
-    sortable_score,
+    student_t_p_value,
     t5_text,
     wide_array_expr,
 )
@@ -15,7 +15,7 @@ __all__ = [
     "hash_prefix_int",
     "quote_ident",
     "ratio",
-    "sortable_score",
+    "student_t_p_value",
     "t5_text",
     "wide_array_expr",
 ]

@@ -55,16 +55,28 @@ def ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
-def sortable_score(score: Column, resolution: int = 1 << 16) -> Column:
-    """A bucket number that never decreases as ``score`` grows.
-
-    ``asinh`` is monotone over the whole real line and compresses large
-    magnitudes logarithmically, so both probabilities in [0, 1] and large
-    negative log-likelihoods spread over many buckets.  Equal scores always
-    share a bucket.  Used to split the running sums of a hot group into many
-    independent tasks.
+def student_t_p_value(t: Column, df: Column) -> Column:
+    """Two-sided p-value of ``t`` under Student's t distribution with ``df`` degrees of
+    freedom, a whole number from 1.
+
+    For whole ``df`` the distribution function is a finite series in the cosine c of
+    atan(t / sqrt(df)): every term is the one before times c squared and a ratio of
+    neighbouring whole numbers.
     """
-    return F.floor(F.asinh(score) * F.lit(float(resolution))).cast("bigint")
+    angle = F.atan(F.abs(t) / F.sqrt(df))
+    odd = df % 2
+    start = F.when(odd == 1, F.when(df > 1, F.cos(angle)).otherwise(0.0)).otherwise(1.0)
+    steps = F.when(df > 3, F.sequence(F.lit(1), F.floor((df - 2) / 2).cast("int"))).otherwise(F.array().cast("array<int>"))
+    series = F.aggregate(
+        steps,
+        F.struct(start.alias("term"), start.alias("total")),
+        lambda acc, i: F.struct(
+            (acc.term * F.cos(angle) * F.cos(angle) * (2 * i - 1 + odd) / (2 * i + odd)).alias("term"),
+            (acc.total + acc.term * F.cos(angle) * F.cos(angle) * (2 * i - 1 + odd) / (2 * i + odd)).alias("total"),
+        ),
+        lambda acc: acc.total * F.sin(angle),
+    )
+    return 1 - F.when(odd == 1, (angle + series) * 2 / F.pi()).otherwise(series)
 
 
 def t5_text(mean: Column, std: Column) -> Column:

@@ -34,10 +34,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.exprs import ratio, sortable_score
+from foldwise.functions.exprs import ratio
 from foldwise.operators.running import running_sums_before
 
 RUN_KEYS = ["run_id", "estimator", "n_features", "repeat", "param_index"]
@@ -65,6 +66,9 @@ TIE_DECIMALS = 12
 # Most bins the approximate ROC curve keeps.
 DEFAULT_NUM_BINS = 1000
 
+# Buckets of about equal size that the scores of all groups are cut into.
+SCORE_BUCKETS = 1024
+
 
 # ---------------------------------------------------------------- input rows
 
@@ -159,26 +163,52 @@ def f1_col() -> Column:
 # ---------------------------------------------------------------- ROC area
 
 
-def _score_bucket(score: Column) -> Column:
-    """Monotone bucket of a score; infinities and NaN get the outer buckets."""
-    finite = F.least(F.greatest(score, F.lit(-1e300)), F.lit(1e300))
-    return (
-        F.when(F.isnan(score), F.lit(1 << 40))
-        .when(score == F.lit(float("inf")), F.lit((1 << 40) - 1))
-        .when(score == F.lit(float("-inf")), F.lit(-(1 << 40)))
-        .otherwise(sortable_score(finite))
+def _score_buckets(counts: DataFrame) -> DataFrame:
+    """``counts`` with ``__b``, a bucket that never decreases as the score grows.
+
+    Buckets are cut at quantiles of the scores themselves, so each holds about as many
+    rows wherever the scores lie.  The quantiles may be rough: any cuts give the same sums.
+    """
+    shares = [i / SCORE_BUCKETS for i in range(1, SCORE_BUCKETS)]
+    finite = counts.where(F.abs("score") < F.lit(float("inf"))).select((F.col("score") + 0.0).alias("score"))
+    cuts = sorted(set(finite.approxQuantile("score", shares, 0.25 / SCORE_BUCKETS)))
+    bounds = [-float("inf"), *cuts, float("inf")]
+    # Rows without a finite score get the last bucket of all, as NaN sorts last.
+    buckets = Bucketizer(splits=bounds, inputCol="score", outputCol="__b", handleInvalid="keep")
+    # Adding 0.0 makes one zero of the two.
+    return buckets.transform(counts.withColumn("score", F.col("score") + 0.0))
+
+
+def ranked_scores(counts: DataFrame, group_cols: Sequence[str] = GROUP_KEYS) -> DataFrame:
+    """``(group..., score, pos, neg, pos_before, neg_before)``: per distinct score the
+    rows of label 1 and 0 that have it, and those that score lower.
+
+    The rows are hash-partitioned by (group, bucket) once, which serves the
+    aggregate and the running sums, so a hot group spreads over many tasks.
+    """
+    n = F.col("n")
+    by_score = (
+        _score_buckets(counts)
+        .repartition(*group_cols, "__b")
+        .groupBy(*group_cols, "__b", "score")
+        .agg(
+            F.coalesce(F.sum(F.when(F.col("label") == 1, n)), F.lit(0)).cast("bigint").alias("pos"),
+            F.coalesce(F.sum(F.when(F.col("label") == 0, n)), F.lit(0)).cast("bigint").alias("neg"),
+        )
     )
+    return running_sums_before(
+        by_score, list(group_cols), "__b", ["score"], ["pos", "neg"], partitioned=True, null_keys=False
+    ).drop("__b")
 
 
-def _pos_neg_by_score(counts: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """``(group..., __b, score, pos, neg)``, hash-partitioned by (group, bucket)
-    so the running sums that follow need no further shuffle of these rows."""
-    n = F.col("n")
-    keyed = counts.withColumn("__b", _score_bucket(F.col("score"))).repartition(*group_cols, "__b")
-    return keyed.groupBy(*group_cols, "__b", "score").agg(
-        F.coalesce(F.sum(F.when(F.col("label") == 1, n)), F.lit(0)).cast("bigint").alias("pos"),
-        F.coalesce(F.sum(F.when(F.col("label") == 0, n)), F.lit(0)).cast("bigint").alias("neg"),
+def _area(ranked: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Sum over rows of pos * (neg_before + neg / 2), divided by all pairs; null without both labels."""
+    contrib = F.col("pos").cast("double") * (F.col("neg_before").cast("double") + F.col("neg").cast("double") / 2)
+    per_group = ranked.groupBy(*group_cols).agg(
+        F.sum(contrib).alias("__area"), F.sum("pos").alias("__pos"), F.sum("neg").alias("__neg")
     )
+    pairs = F.col("__pos").cast("double") * F.col("__neg").cast("double")
+    return per_group.select(*group_cols, F.try_divide("__area", pairs).alias("auc"))
 
 
 def auc_exact(counts: DataFrame, group_cols: Sequence[str] = GROUP_KEYS) -> DataFrame:
@@ -189,20 +219,7 @@ def auc_exact(counts: DataFrame, group_cols: Sequence[str] = GROUP_KEYS) -> Data
     on the order of scores, so any strictly increasing transform of the score
     leaves it unchanged.
     """
-    group_cols = list(group_cols)
-    by_score = _pos_neg_by_score(counts, group_cols)
-    ranked = running_sums_before(by_score, group_cols, "__b", ["score"], ["neg"], partitioned=True)
-    contrib = F.col("pos").cast("double") * (F.col("neg_before").cast("double") + F.col("neg").cast("double") / 2)
-    per_group = ranked.groupBy(*group_cols).agg(
-        F.sum(contrib).alias("__area"),
-        F.sum("pos").alias("__pos"),
-        F.sum("neg").alias("__neg"),
-    )
-    auc = F.when(
-        (F.col("__pos") > 0) & (F.col("__neg") > 0),
-        F.col("__area") / (F.col("__pos").cast("double") * F.col("__neg").cast("double")),
-    )
-    return per_group.select(*group_cols, auc.alias("auc"))
+    return _area(ranked_scores(counts, group_cols), group_cols)
 
 
 def auc_binned(
@@ -210,43 +227,27 @@ def auc_binned(
 ) -> DataFrame:
     """Area under a ROC curve reduced to at most ``num_bins`` points per group.
 
-    Distinct scores are walked from the highest down in chunks of
-    ``ceil(D / num_bins)`` consecutive scores (``D`` distinct scores in the
-    group); each chunk is one point of the curve, and the area follows by the
-    trapezoid rule.  With at most ``num_bins`` distinct scores every score is
-    its own point and the value equals :func:`auc_exact`.  The chunk table
-    has at most ``num_bins`` rows per group, so the final running sums are
-    bounded whatever the group size.
+    With at most ``num_bins`` distinct scores every score is its own point and the value
+    equals :func:`auc_exact`.  Otherwise bins are cut by the share of label-1 rows: a new
+    one begins at every further 1/m of them, with m just under half of ``num_bins``, and a
+    score that holds more than 1/m by itself is a bin of its own.  A bin of several scores
+    then has less than 2/m of the label-1 rows, so the area is off by less than 1/m.
     """
-    group_cols = list(group_cols)
-    by_score = _pos_neg_by_score(counts, group_cols).withColumn("__one", F.lit(1).cast("bigint"))
-    ranked = running_sums_before(by_score, group_cols, "__b", ["score"], ["__one"], partitioned=True)
-    sizes = by_score.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__d"))
-    with_size = ranked.join(sizes, group_cols)
-    desc_rank = F.col("__d") - F.lit(1) - F.col("__one_before")
-    grouping = F.when(F.col("__d") > num_bins, F.ceil(F.col("__d") / F.lit(num_bins))).otherwise(F.lit(1))
-    chunks = (
-        with_size.withColumn("__chunk", F.floor(desc_rank / grouping).cast("bigint"))
-        .groupBy(*group_cols, "__chunk")
-        .agg(F.sum("pos").alias("cpos"), F.sum("neg").alias("cneg"))
-    )
-    w = Window.partitionBy(*group_cols).orderBy("__chunk")
-    curve = chunks.select(
-        *group_cols,
-        F.sum("cpos").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("tp"),
-        F.sum("cneg").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("fp"),
-        "cpos",
-        "cneg",
-    )
-    trapezoid = F.col("cneg").cast("double") * (F.col("tp").cast("double") * 2 - F.col("cpos").cast("double")) / 2
-    per_group = curve.groupBy(*group_cols).agg(
-        F.sum(trapezoid).alias("__area"), F.sum("cpos").alias("__pos"), F.sum("cneg").alias("__neg")
-    )
-    auc = F.when(
-        (F.col("__pos") > 0) & (F.col("__neg") > 0),
-        F.col("__area") / (F.col("__pos").cast("double") * F.col("__neg").cast("double")),
+    group_cols, shares = list(group_cols), (num_bins - 1) // 2
+    ranked = ranked_scores(counts, group_cols)
+    # One row per group, as every result of this module.
+    sizes = ranked.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__d"), F.sum("pos").alias("__p"))
+    alone = (F.col("__d") <= num_bins) | (F.col("pos") * shares > F.col("__p"))
+    bins = (
+        ranked.join(sizes, group_cols)
+        .groupBy(
+            *group_cols,
+            F.floor(F.try_divide(F.col("pos_before") * shares, F.col("__p"))).alias("__share"),
+            F.when(alone, F.col("score")).alias("__score"),
+        )
+        .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"), F.min("neg_before").alias("neg_before"))
     )
-    return per_group.select(*group_cols, auc.alias("auc"))
+    return _area(bins, group_cols)
 
 
 # ---------------------------------------------------------------- per fold, long form

@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
+def _on(left: DataFrame, right: DataFrame, cols: Sequence[str], null_keys: bool) -> Column:
     cond = None
     for c in cols:
-        term = left[c].eqNullSafe(right[c])
+        term = left[c].eqNullSafe(right[c]) if null_keys else left[c] == right[c]
         cond = term if cond is None else cond & term
     return cond
 
@@ -34,6 +34,7 @@ def running_sums_before(
     value_cols: Sequence[str],
     suffix: str = "_before",
     partitioned: bool = False,
+    null_keys: bool = True,
 ) -> DataFrame:
     """Add, per value column ``v``, ``v<suffix>``: the sum of ``v`` over rows of
     the same group that come strictly before the row in ``(bucket, *order)``
@@ -46,7 +47,9 @@ def running_sums_before(
     The rows are hash-partitioned by ``(group, bucket)`` once; the bucket
     totals and the within-bucket window both run on that partitioning, so
     only the small offset table moves again.  ``partitioned`` says the
-    caller's frame is already partitioned that way.
+    caller's frame is already partitioned that way.  Without ``null_keys`` rows
+    with a null in their keys are left out, and the last join keeps the
+    partitioning too.
     """
     group_cols = list(group_cols)
     keys = group_cols + [bucket_col]
@@ -74,7 +77,7 @@ def running_sums_before(
     # offsets has one row per (group, bucket): never more rows than inner.
     # Adaptive execution turns this into a broadcast join when it is small.
     joined = inner.alias("r").join(
-        offsets.alias("o"), _null_safe_on(inner.alias("r"), offsets.alias("o"), keys), "inner"
+        offsets.alias("o"), _on(inner.alias("r"), offsets.alias("o"), keys, null_keys), "inner"
     )
     out_cols = [F.col(f"r.{c}") for c in df.columns]
     return joined.select(

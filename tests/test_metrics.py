@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from foldwise.functions.exprs import student_t_p_value
 from foldwise.operators import metrics as M
 
 ROWS = [(1, 1, .9), (1, 1, .8), (1, 1, .6), (1, 0, .4), (0, 1, .8), (0, 1, .6),
@@ -68,6 +70,21 @@ def test_auc_matches_brute_force_with_ties_and_odd_scores(spark):
     assert got == pytest.approx(_brute_auc(rows), abs=1e-12)
 
 
+def test_auc_of_dense_scores_far_from_zero(spark):
+    """Made-up scores that lie close together, as log-likelihoods of long texts or wide rows do."""
+    rng = random.Random(2)
+    for centre in (-4e5, -1e7, 3e9):
+        rows = [(label, 0, round(centre + rng.gauss(0.6 * label, 1), 3)) for label in rng.choices((0, 1), k=900)]
+        counts = M.score_counts(_frame(spark, rows))
+        assert M.auc_exact(counts).first()["auc"] == pytest.approx(_brute_auc(rows), abs=1e-12)
+        assert M._score_buckets(counts).select("__b").distinct().count() > 100
+
+
+def test_auc_with_scores_that_are_not_finite(spark):
+    rows = [(1, 0, float("inf")), (0, 0, 2.0), (1, 0, float("-inf")), (0, 0, float("-inf")), (1, 0, 2.0)]
+    assert M.auc_exact(M.score_counts(_frame(spark, rows))).first()["auc"] == pytest.approx(_brute_auc(rows))
+
+
 def test_auc_unchanged_by_increasing_transform(spark):
     rng = random.Random(9)
     rows = [(int(rng.random() < 0.5), 0, rng.random()) for _ in range(300)]
@@ -88,6 +105,22 @@ def test_binned_auc_exact_when_few_scores_and_close_otherwise(spark):
     assert abs(binned - exact) <= 0.005
 
 
+def test_binned_auc_with_heavy_neighbouring_scores(spark):
+    """Two neighbouring scores hold nearly all rows, among 1,001 distinct ones."""
+    rows = [(0, 0, 500.0)] * 3000 + [(1, 0, 501.0)] * 3000 + [(i % 2, 0, float(i)) for i in range(1001)]
+    counts = M.score_counts(_frame(spark, rows))
+    assert M.auc_binned(counts).first()["auc"] == pytest.approx(M.auc_exact(counts).first()["auc"], abs=0.002)
+
+
+def test_student_t_p_values(spark):
+    """Against tabulated quantiles: t that is exceeded, on either side, with the given probability."""
+    table = [(12.7062047362, 1, 0.05), (4.3026527297, 2, 0.05), (3.1824463053, 3, 0.05), (4.6040948714, 4, 0.01),
+             (2.5705818356, 5, 0.05), (2.2621571628, 9, 0.05), (3.2498355416, 9, 0.01), (2.0422724563, 30, 0.05), (0.0, 7, 1.0)]
+    df = spark.createDataFrame(table, "t double, df int, p double").withColumn("got", student_t_p_value(F.col("t"), F.col("df")))
+    for r in df.collect():
+        assert r["got"] == pytest.approx(r["p"], abs=1e-9)
+
+
 def test_best_params_ordering(spark):
     rows = []
     for metric in (M.ACCURACY, M.FPR):
