@@ -1,15 +1,19 @@
 """Estimators of a comparison, each under a caller-given name with its own grid.
 
-Naive Bayes is fitted from grouped sufficient statistics
+Any classifier of Spark ML takes part: :func:`classifier` wraps one that the caller
+made.  Four come ready-made.  Naive Bayes is fitted from grouped sufficient statistics
 (:mod:`foldwise.operators.naive_bayes`): every fold and every smoothing in
-one pass.  The random forest, the linear SVM and the multilayer perceptron
-are MLlib estimators, fitted once per held-out fold on the other folds with
-``Estimator.fit(train, param_maps)``, which fits a whole grid per call.
+one pass.  All others are fitted once per held-out fold on the other folds
+with ``Estimator.fit(train, param_maps)``, which fits a whole grid per call.
+A winner is refitted on all rows as a model of Spark ML, which can be saved
+and scores new rows.
 
 Scores follow MLlib's conventions: ``raw_score`` is the label-1 element of
 the raw prediction (forest: votes out of the number of trees; SVM: the
 margin; perceptron: the label-1 output before softmax; naive Bayes: the
-label-1 log joint), ``probability`` the label-1 probability, null for the SVM.
+label-1 log joint), ``margin`` that element less the label-0 one, and
+``probability`` the label-1 probability, null for the SVM.  Each estimator
+names the one that ranks rows for its ROC area.
 """
 
 from __future__ import annotations
@@ -19,17 +23,21 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.ml.classification import LinearSVC, MultilayerPerceptronClassifier, RandomForestClassifier
+from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import LinearSVC, MultilayerPerceptronClassifier, NaiveBayes, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NAIVE_BAYES = "naive_bayes"
 RANDOM_FOREST = "random_forest"
 LINEAR_SVC = "linear_svc"
 MLP = "mlp"
+CLASSIFIER = "classifier"
 
-PREDICTION_COLUMNS = ["row_id", "fold", "label", "param_index", "prediction", "raw_score", "probability"]
+SCORES = ["raw_score", "margin", "probability"]
+# Decimals to which margins rank rows: summation order must not order rows that score the same.
+MARGIN_DECIMALS = 6
 
 
 @dataclass(frozen=True)
@@ -39,12 +47,19 @@ class EstimatorSpec:
     ``name`` keys every result, so two estimators of one class stay apart.
     ``grid`` lists parameter maps (dicts of MLlib parameter names); the list
     index is the ``param_index``.  ``fixed`` holds settings shared by the grid.
+    ``rank_by``, one of :data:`SCORES`, ranks rows for the ROC area.
     """
 
     name: str
     kind: str
     grid: tuple[dict[str, Any], ...] = ({},)
     fixed: dict[str, Any] = field(default_factory=dict)
+    rank_by: str = "raw_score"
+
+    def ranking(self) -> Column:
+        """The score that ranks rows, from the columns of :func:`score_model`."""
+        score = F.col(self.rank_by)
+        return F.round(score, MARGIN_DECIMALS) if self.rank_by == "margin" else score
 
     def params_text(self, index: int) -> str:
         """Readable parameters of one map, ``'-'`` for the empty map."""
@@ -54,11 +69,13 @@ class EstimatorSpec:
         return ", ".join(f"{k}={v}" for k, v in sorted(p.items()))
 
 
-def naive_bayes(name: str = "NaiveBayes", smoothing: Sequence[float] | None = None) -> EstimatorSpec:
+def naive_bayes(
+    name: str = "NaiveBayes", smoothing: Sequence[float] | None = None, rank_by: str = "raw_score"
+) -> EstimatorSpec:
     """Multinomial naive Bayes; one map per smoothing value (default: one
     empty map, smoothing 1)."""
     grid = ({},) if smoothing is None else tuple({"smoothing": float(a)} for a in smoothing)
-    return EstimatorSpec(name, NAIVE_BAYES, grid)
+    return EstimatorSpec(name, NAIVE_BAYES, grid, rank_by=rank_by)
 
 
 def random_forest(name: str = "RandomForestClassifier", num_trees: int = 20, seed: int = 42,
@@ -80,6 +97,11 @@ def mlp(name: str = "MultilayerPerceptronClassifier", hidden: Sequence[int] = (5
     return EstimatorSpec(name, MLP, tuple(grid) if grid else ({},), fixed)
 
 
+def classifier(name: str, estimator: Estimator, grid: Sequence[dict] | None = None, rank_by: str = "raw_score") -> EstimatorSpec:
+    """Any classifier with features, label and raw prediction columns, as the caller set it up."""
+    return EstimatorSpec(name, CLASSIFIER, tuple(grid) if grid else ({},), {"estimator": estimator}, rank_by)
+
+
 def default_estimators() -> list[EstimatorSpec]:
     """The four classifiers of the comparison, each with one empty map."""
     return [naive_bayes(), random_forest(), linear_svc(), mlp()]
@@ -92,8 +114,13 @@ def check_unique_names(specs: Sequence[EstimatorSpec]) -> None:
 
 
 def build_mllib(spec: EstimatorSpec, n_features: int, n_classes: int = 2):
-    """The MLlib estimator of a spec (not naive Bayes), reading ``features``."""
+    """The estimator of a spec, reading ``features`` and ``label``."""
     common = {"featuresCol": "features", "labelCol": "label"}
+    if spec.kind == CLASSIFIER:
+        given = spec.fixed["estimator"]
+        return given.copy({given.getParam(name): column for name, column in common.items()})
+    if spec.kind == NAIVE_BAYES:
+        return NaiveBayes(**common)
     if spec.kind == RANDOM_FOREST:
         return RandomForestClassifier(**common, numTrees=spec.fixed["numTrees"], seed=spec.fixed["seed"])
     if spec.kind == LINEAR_SVC:
@@ -113,23 +140,20 @@ def param_maps(estimator, grid: Sequence[dict[str, Any]]) -> list[dict]:
 
 
 def vectorised(frame: DataFrame) -> DataFrame:
-    """``label`` and ``features`` (an MLlib dense vector) of the packed rows."""
-    return frame.select("row_id", "fold", "label", array_to_vector(F.col("x")).alias("features"))
+    """The packed rows with ``features``, an MLlib dense vector, in place of ``x``."""
+    return frame.withColumn("features", array_to_vector(F.col("x"))).drop("x")
 
 
-def score_model(model, validation: DataFrame, param_index: int, has_probability: bool) -> DataFrame:
-    """Held-out predictions of one fitted model, in the common column layout."""
-    out = model.transform(validation)
-    prob = (
-        vector_to_array(F.col("probability"))[1] if has_probability else F.lit(None).cast("double")
-    )
+def score_model(model: Model, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``keep``, prediction and :data:`SCORES` of ``rows`` (``features``) by a fitted model."""
+    out = model.transform(rows)
+    raw = vector_to_array(F.col("rawPrediction"))
+    prob = vector_to_array(F.col("probability"))[1] if "probability" in out.columns else F.lit(None).cast("double")
     return out.select(
-        "row_id",
-        "fold",
-        "label",
-        F.lit(int(param_index)).alias("param_index"),
+        *keep,
         F.col("prediction").cast("double").alias("prediction"),
-        vector_to_array(F.col("rawPrediction"))[1].alias("raw_score"),
+        raw[1].alias("raw_score"),
+        (raw[1] - raw[0]).alias("margin"),
         prob.alias("probability"),
     )
 
@@ -143,7 +167,6 @@ def fit_mllib_folds(spec: EstimatorSpec, vectors: DataFrame, k: int, n_features:
     """
     estimator = build_mllib(spec, n_features)
     maps = param_maps(estimator, spec.grid)
-    has_prob = spec.kind != LINEAR_SVC
     parts, seconds = [], []
     for fold in range(k):
         train = vectors.where(F.col("fold") != F.lit(fold))
@@ -152,15 +175,16 @@ def fit_mllib_folds(spec: EstimatorSpec, vectors: DataFrame, k: int, n_features:
         models = estimator.fit(train, maps)
         seconds.append(time.perf_counter() - start)
         for i, model in enumerate(models):
-            parts.append(score_model(model, valid, i, has_prob))
+            scored = score_model(model, valid, ["row_id", "fold", "label"])
+            parts.append(scored.withColumn("param_index", F.lit(i)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out, seconds
 
 
-def refit_mllib(spec: EstimatorSpec, vectors: DataFrame, n_features: int, param_index: int):
-    """Fit one map of the grid on every row."""
+def refit(spec: EstimatorSpec, vectors: DataFrame, n_features: int, param_index: int = 0) -> Model:
+    """Fit one map of the grid on every row of ``vectors`` (``features``, ``label``)."""
     estimator = build_mllib(spec, n_features)
     maps = param_maps(estimator, [spec.grid[param_index]])
     return estimator.fit(vectors, maps[0])

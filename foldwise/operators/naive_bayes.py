@@ -56,10 +56,10 @@ def class_fold_sums(folded: DataFrame) -> DataFrame:
     )
 
 
-def training_sums(stats: DataFrame, k: int, d: int) -> DataFrame:
-    """``(k, label, n, sums)`` for every held-out fold ``k`` (training rows =
-    the other folds) and for ``k = -1`` (every row)."""
-    targets = F.array(*[F.lit(i) for i in [ALL_ROWS, *range(k)]])
+def training_sums(stats: DataFrame, held_out: Sequence[int], d: int) -> DataFrame:
+    """``(k, label, n, sums)`` for every fold ``k`` of ``held_out`` (training
+    rows = the other folds); :data:`ALL_ROWS` holds out none."""
+    targets = F.array(*[F.lit(i) for i in held_out])
     spread = stats.select("*", F.explode(targets).alias("k")).where(F.col("fold") != F.col("k"))
     return spread.groupBy("k", "label").agg(
         F.sum("n").cast("bigint").alias("n"),
@@ -92,9 +92,9 @@ def models_from_sums(sums: DataFrame, smoothings: Sequence[float], d: int) -> Da
     )
 
 
-def fit_fold_models(folded: DataFrame, k: int, smoothings: Sequence[float], d: int) -> DataFrame:
-    """Every fold's model (and the all-rows model, ``k = -1``) for every smoothing."""
-    return models_from_sums(training_sums(class_fold_sums(folded), k, d), smoothings, d)
+def fit_fold_models(folded: DataFrame, held_out: Sequence[int], smoothings: Sequence[float], d: int) -> DataFrame:
+    """The model without each fold of ``held_out``, for every smoothing, in one pass."""
+    return models_from_sums(training_sums(class_fold_sums(folded), held_out, d), smoothings, d)
 
 
 def _paired(models: DataFrame) -> DataFrame:
@@ -114,14 +114,14 @@ def _dot(x: str, theta: str) -> str:
 
 def score_folds(folded: DataFrame, models: DataFrame, n_models: int, d: int, keep: Sequence[str] = ("row_id", "fold", "label")) -> DataFrame:
     """Score every row with the model fitted without its fold, for every
-    smoothing: ``(keep..., param_index, prediction, raw_score, probability)``.
+    smoothing: ``(keep..., param_index, prediction, raw_score, margin, probability)``.
 
     The model table holds ``n_models`` pairs of ``d``-vectors; when that is
     under :data:`BROADCAST_MODEL_BYTES` it is broadcast and each row's score
     is a dot product in its own task.  Past that bound the product runs as a
     join on feature index and a grouped sum, which scales with ``d``.
     """
-    paired = _paired(models.where(F.col("k") >= 0))
+    paired = _paired(models)
     model_bytes = n_models * 2 * d * 8
     keep = list(keep)
     if model_bytes <= BROADCAST_MODEL_BYTES:
@@ -148,6 +148,7 @@ def score_folds(folded: DataFrame, models: DataFrame, n_models: int, d: int, kee
         F.col("param_index").cast("int").alias("param_index"),
         F.when(F.col("raw1") > F.col("raw0"), F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction"),
         F.col("raw1").alias("raw_score"),
+        (F.col("raw1") - F.col("raw0")).alias("margin"),
         (F.lit(1.0) / (F.lit(1.0) + F.exp(F.col("raw0") - F.col("raw1")))).alias("probability"),
     )
 

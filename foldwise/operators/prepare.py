@@ -41,6 +41,14 @@ class WideTable:
         return cls(df, id_col, label_col, tuple(names))
 
 
+@dataclass(frozen=True)
+class PackedTable:
+    """Labelled rows ``(row_id, label, x ARRAY)`` and the names of the features in ``x``."""
+
+    df: DataFrame
+    features: tuple[str, ...]
+
+
 @dataclass(frozen=True)
 class LabelEncoding:
     """Which raw class is 0.0 and which is 1.0."""

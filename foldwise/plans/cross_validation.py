@@ -4,7 +4,8 @@ The folded frame ``(row_id, label, x ARRAY<DOUBLE>, fold)`` is persisted once
 and shared by every estimator.  Each estimator's held-out predictions are
 stacked into one table laid out like the exported held-out scores
 (``run_id, estimator, n_features, repeat, param_index, fold, sample_id,
-label, prediction, raw_score, probability``), so the metrics, means, best
+label, prediction, raw_score, probability``) and with the score that ranks
+the estimator's rows (``ranking``), so the metrics, means, best
 maps and reports of a fresh run are computed by the very operators that
 summarise logged runs.
 """
@@ -13,16 +14,19 @@ from __future__ import annotations
 
 import math
 import time
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
+from pyspark.ml import Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.operators import metrics as M
 from foldwise.operators import models as MD
 from foldwise.operators import naive_bayes as NB
+from foldwise.operators.prepare import DataValidationError
 
 # Bytes of packed features per partition when sizing the persisted frame.
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
@@ -37,9 +41,9 @@ class CVResult:
     cv_means: DataFrame
     best: DataFrame
     timings: list[tuple[str, int, float]]  # (estimator, fold, seconds)
-    refits: dict[str, dict[int, object]] = field(default_factory=dict)
+    refits: dict[str, dict[int, Model]] = field(default_factory=dict)  # by estimator and param_index
     refit_metrics: dict[str, dict[int, list[str]]] = field(default_factory=dict)
-    n_fits: dict[str, dict[int, int]] = field(default_factory=dict)
+    n_fits: Counter[tuple[str, int]] = field(default_factory=Counter)  # fits made on all rows
     persisted: list[DataFrame] = field(default_factory=list)
 
     def release(self) -> None:
@@ -61,10 +65,10 @@ def size_partitions(frame: DataFrame, n_rows: int, n_features: int) -> DataFrame
     return frame
 
 
-def _with_run_keys(pred: DataFrame, estimator: str, run_id: int, n_features: int, repeat: int) -> DataFrame:
+def _with_run_keys(pred: DataFrame, spec: MD.EstimatorSpec, run_id: int, n_features: int, repeat: int) -> DataFrame:
     return pred.select(
         F.lit(int(run_id)).cast("bigint").alias("run_id"),
-        F.lit(estimator).alias("estimator"),
+        F.lit(spec.name).alias("estimator"),
         F.lit(int(n_features)).cast("int").alias("n_features"),
         F.lit(int(repeat)).cast("int").alias("repeat"),
         F.col("param_index").cast("int").alias("param_index"),
@@ -74,6 +78,7 @@ def _with_run_keys(pred: DataFrame, estimator: str, run_id: int, n_features: int
         F.col("prediction").cast("double").alias("prediction"),
         F.col("raw_score").cast("double").alias("raw_score"),
         F.col("probability").cast("double").alias("probability"),
+        spec.ranking().cast("double").alias("ranking"),
     )
 
 
@@ -88,6 +93,7 @@ def cross_validate(
     metric_label: int = 0,
     n_rows: int | None = None,
     validated: bool = False,
+    time_fits: bool = False,
 ) -> CVResult:
     """Cross-validate every estimator of ``specs`` on the folds of ``folded``.
 
@@ -97,6 +103,9 @@ def cross_validate(
     metric.  With ``refit`` each distinct winning map is fitted once on every
     row, however many metrics it won.  ``validated`` says the rows were
     already checked for naive Bayes (no negative or missing feature).
+
+    Naive Bayes fits all folds in one pass, which has no seconds per fold.
+    With ``time_fits`` it fits them one by one like the others.
     """
     MD.check_unique_names(specs)
     persisted: list[DataFrame] = []
@@ -109,21 +118,21 @@ def cross_validate(
 
     parts: list[DataFrame] = []
     timings: list[tuple[str, int, float]] = []
-    nb_models: dict[str, DataFrame] = {}
     nb_specs = [s for s in specs if s.kind == MD.NAIVE_BAYES]
     if nb_specs and not validated:
         NB.check_non_negative(frame, nb_specs[0].name)
     for spec in specs:
         if spec.kind == MD.NAIVE_BAYES:
             smoothing = [float(p.get("smoothing", 1.0)) for p in spec.grid]
-            start = time.perf_counter()
-            models = NB.fit_fold_models(frame, k, smoothing, n_features).persist()
-            models.count()
-            elapsed = time.perf_counter() - start
-            persisted.append(models)
-            nb_models[spec.name] = models
-            # One pass fits every fold; each fold is charged an equal share.
-            timings.extend((spec.name, f, elapsed / k) for f in range(k))
+            models = None
+            for held_out in [[f] for f in range(k)] if time_fits else [range(k)]:
+                start = time.perf_counter()
+                fitted = NB.fit_fold_models(frame, held_out, smoothing, n_features).persist()
+                fitted.count()
+                if time_fits:
+                    timings.append((spec.name, held_out[0], time.perf_counter() - start))
+                persisted.append(fitted)
+                models = fitted if models is None else models.union(fitted)
             pred = NB.score_folds(frame, models, k * len(smoothing), n_features)
         else:
             vectors = MD.vectorised(frame).persist(StorageLevel.MEMORY_AND_DISK)
@@ -131,7 +140,7 @@ def cross_validate(
             persisted.append(vectors)
             pred, seconds = MD.fit_mllib_folds(spec, vectors, k, n_features)
             timings.extend((spec.name, f, s) for f, s in enumerate(seconds))
-        parts.append(_with_run_keys(pred, spec.name, run_id, n_features, repeat))
+        parts.append(_with_run_keys(pred, spec, run_id, n_features, repeat))
 
     predictions = parts[0]
     for p in parts[1:]:
@@ -140,7 +149,7 @@ def cross_validate(
     predictions.count()
     persisted.append(predictions)
 
-    counts = M.score_counts(predictions)
+    counts = M.score_counts(predictions, score_col="ranking")
     fold_values = M.fold_metrics(counts, metric_label=metric_label).persist()
     persisted.append(fold_values)
     cv_means = M.cv_mean_metrics(fold_values)
@@ -148,33 +157,45 @@ def cross_validate(
     result = CVResult(predictions, fold_values, cv_means, best, timings, persisted=persisted)
 
     if refit:
-        _refit_winners(result, frame, specs, nb_models, n_features)
+        _refit_winners(result, frame, specs, n_features)
     return result
 
 
-def _refit_winners(result: CVResult, frame: DataFrame, specs, nb_models, n_features: int) -> None:
+def _refit_winners(result: CVResult, frame: DataFrame, specs: Sequence[MD.EstimatorSpec], n_features: int) -> None:
     """Fit each distinct winning map once on every row (the winners are at
     most one row per estimator and metric)."""
-    winners: dict[str, dict[int, list[str]]] = {}
-    for r in result.best.select("estimator", "metric", "param_index").collect():
-        winners.setdefault(r["estimator"], {}).setdefault(int(r["param_index"]), []).append(r["metric"])
-    vectors = None
-    for spec in specs:
-        won = winners.get(spec.name, {})
-        result.refit_metrics[spec.name] = {i: sorted(ms) for i, ms in won.items()}
-        result.refits[spec.name] = {}
-        result.n_fits[spec.name] = {}
-        for index in sorted(won):
-            if spec.kind == MD.NAIVE_BAYES:
-                model = nb_models[spec.name].where(
-                    (F.col("k") == F.lit(NB.ALL_ROWS)) & (F.col("param_index") == F.lit(index))
-                )
-            else:
-                if vectors is None:
-                    vectors = MD.vectorised(frame.withColumn("fold", F.lit(-1)))
-                model = MD.refit_mllib(spec, vectors, n_features, index)
-            result.refits[spec.name][index] = model
-            result.n_fits[spec.name][index] = 1
+    vectors = MD.vectorised(frame)
+    by_name = {spec.name: spec for spec in specs}
+    for r in result.best.select("estimator", "metric", "param_index").orderBy("metric").collect():
+        name, index = r["estimator"], int(r["param_index"])
+        fitted = result.refits.setdefault(name, {})
+        if index not in fitted:
+            fitted[index] = MD.refit(by_name[name], vectors, n_features, index)
+            result.n_fits[name, index] += 1
+        result.refit_metrics.setdefault(name, {}).setdefault(index, []).append(r["metric"])
+
+
+def choose_classifier(
+    folded: DataFrame, specs: Sequence[MD.EstimatorSpec], n_features: int, k: int = 5, metric: str = M.AUC,
+    validated: bool = False,
+) -> tuple[MD.EstimatorSpec, Model, dict[str, float | None]]:
+    """The estimator of ``specs`` with the best fold mean of ``metric``, fitted on all rows.
+
+    Every estimator counts with its best map; of equal ones the first listed wins.
+    Returns the winner, its model and the value of every estimator.  Only the winner is
+    refitted, once.  Score new rows with :func:`foldwise.operators.models.score_model`.
+    """
+    result = cross_validate(folded, specs, n_features, k, refit=False, validated=validated)
+    best = {r["estimator"]: r for r in result.best.where(F.col("metric") == metric).collect()}
+    result.release()
+    sign = -1 if metric in M.SMALLER_IS_BETTER else 1
+    values = {spec.name: best[spec.name]["value"] for spec in specs}
+    scored = [spec for spec in specs if values[spec.name] is not None]
+    if not scored:
+        raise DataValidationError(f"no estimator has a value of {metric}")
+    winner = max(scored, key=lambda spec: sign * round(values[spec.name], M.TIE_DECIMALS))
+    model = MD.refit(winner, MD.vectorised(folded), n_features, best[winner.name]["param_index"])
+    return winner, model, values
 
 
 def fold_table(labelled: DataFrame, k: int, seed: int, repeats: Sequence[int], stratified: bool = True) -> DataFrame:

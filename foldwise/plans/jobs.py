@@ -172,7 +172,7 @@ def param_grid(spark: SparkSession, data_dir: str, smoothing=(0.5, 1.0, 2.0)) ->
     table, packed = packed_spectra(spark, data_dir, require_non_negative=True)
     frame = packed.select("row_id", "label", "x").withColumn("fold", F.lit(0))
     d = len(table.features)
-    models = NB.models_from_sums(NB.training_sums(NB.class_fold_sums(frame), 1, d), list(smoothing), d)
+    models = NB.models_from_sums(NB.training_sums(NB.class_fold_sums(frame), [NB.ALL_ROWS], d), list(smoothing), d)
     names = P.feature_names_frame(spark, table.features)
     return NB.model_table(models, names, NB.ALL_ROWS)
 
@@ -238,7 +238,7 @@ def refit_best(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct winning smoothing refitted once on every row."""
     spec, res = _smoothing_cv(spark, data_dir)
     rows = [
-        (i, float(spec.grid[i]["smoothing"]), metrics, res.n_fits[spec.name][i])
+        (i, float(spec.grid[i]["smoothing"]), metrics, res.n_fits[spec.name, i])
         for i, metrics in sorted(res.refit_metrics[spec.name].items())
     ]
     res.release()
@@ -263,8 +263,13 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four classifiers under six metrics on shared folds, winners refitted."""
     checkpoint_root(spark)
     table, frame = _folded_spectra(spark, data_dir)
-    res = run_cv(frame, MD.default_estimators(), len(table.features), K)
-    return _finish(res, res.best.select("estimator", "metric", "param_index", "value"))
+    res = run_cv(frame, MD.default_estimators(), len(table.features), K, time_fits=True)
+    seconds = spark.createDataFrame(res.timings, "estimator string, fold int, seconds double")
+    times = seconds.groupBy("estimator").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("fold", "seconds"))), lambda x: x.seconds).alias("fit_seconds")
+    )
+    rows = res.best.select("estimator", "metric", "param_index", "value").join(times, "estimator")
+    return _finish(res, rows)
 
 
 def _repeated(spark: SparkSession, data_dir: str, counts, specs, repeats: int = 2, subsets: bool = True) -> DataFrame:

@@ -42,7 +42,7 @@ def test_matches_mllib_cross_validator(spark, folded):
     model = cv.fit(data)
     for i, v in enumerate(model.avgMetrics):
         assert means[i] == pytest.approx(v, abs=1e-12)
-    assert sum(res.n_fits["nb"].values()) == len(res.refit_metrics["nb"])
+    assert sum(res.n_fits.values()) == len(res.refit_metrics["nb"])
     res.release()
 
 

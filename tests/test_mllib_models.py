@@ -5,12 +5,13 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from foldwise.operators import folds as FO
 from foldwise.operators import metrics as M
 from foldwise.operators import models as MD
-from foldwise.plans.cross_validation import cross_validate
+from foldwise.plans.cross_validation import choose_classifier, cross_validate
 
 
 @pytest.fixture(scope="module")
@@ -46,13 +47,33 @@ def test_held_out_laws(spark, folded, spec):
     res.release()
 
 
-def test_winners_are_refitted_once_on_all_rows(spark, folded):
-    specs = [MD.random_forest(), MD.linear_svc("svc", grid=[{"regParam": 0.0}, {"regParam": 0.5}])]
-    res = cross_validate(folded, specs, 5, 5, refit=True)
+def test_winners_are_refitted_once_on_all_rows(spark, folded, monkeypatch):
+    fits, refit = [], MD.refit
+    monkeypatch.setattr(MD, "refit", lambda spec, rows, d, i: fits.append((spec.name, i, rows.count())) or refit(spec, rows, d, i))
+    positive = folded.withColumn("x", F.transform("x", lambda v: v + 10))
+    specs = [
+        MD.random_forest(num_trees=3), MD.naive_bayes(smoothing=(0.5, 1.0, 1000.0)),
+        MD.linear_svc("svc", grid=[{"maxIter": 2}, {"maxIter": 3}]),
+    ]
+    res = cross_validate(positive, specs, 5, 5, refit=True)
+    winners = {(r["estimator"], r["param_index"], 90) for r in res.best.collect()}
+    assert len(fits) == len(winners) and set(fits) == winners
+    assert all(n == 1 for n in res.n_fits.values()) and len(res.n_fits) == len(winners)
     for spec in specs:
-        won = res.refit_metrics[spec.name]
-        assert sum(len(m) for m in won.values()) == 6
-        assert all(n == 1 for n in res.n_fits[spec.name].values())
-        for model in res.refits[spec.name].values():
-            assert model.numFeatures == 5
+        assert sum(len(m) for m in res.refit_metrics[spec.name].values()) == 6
+        assert all(model.numFeatures == 5 for model in res.refits[spec.name].values())
     res.release()
+
+
+def test_any_classifier_can_win_and_score_new_rows(spark, folded):
+    specs = [
+        MD.linear_svc("constant", grid=[{"maxIter": 1, "regParam": 1e6}]),
+        MD.classifier("logreg", LogisticRegression(regParam=0.1), rank_by="probability"),
+        MD.classifier("the same", LogisticRegression(regParam=0.1, featuresCol="other"), rank_by="margin"),
+    ]
+    winner, model, values = choose_classifier(folded, specs, 5)
+    assert winner.name == "logreg" and list(values) == ["constant", "logreg", "the same"]
+    assert values["logreg"] == values["the same"] > 0.8
+    new = spark.createDataFrame([(7, [9.0, -9.0, 0.0, 0.0, 0.0]), (8, [-9.0, 9.0, 0.0, 0.0, 0.0])], "id int, x array<double>")
+    scored = MD.score_model(model, MD.vectorised(new), ["id"]).collect()
+    assert [(r.id, r.prediction) for r in scored] == [(7, 1.0), (8, 0.0)]

@@ -17,7 +17,7 @@ def test_three_row_closed_form(spark):
     df = spark.createDataFrame(
         [(0, 0.0, [3.0, 0.0]), (1, 0.0, [2.0, 1.0]), (2, 1.0, [0.0, 4.0])], "row_id bigint, label double, x array<double>"
     ).withColumn("fold", F.lit(0))
-    models = NB.models_from_sums(NB.training_sums(NB.class_fold_sums(df), 1, 2), [1.0], 2)
+    models = NB.models_from_sums(NB.training_sums(NB.class_fold_sums(df), [NB.ALL_ROWS], 2), [1.0], 2)
     got = {r["label"]: r for r in models.where(F.col("k") == NB.ALL_ROWS).collect()}
     assert math.exp(got[0.0]["log_prior"]) == pytest.approx(0.6)
     assert math.exp(got[1.0]["log_prior"]) == pytest.approx(0.4)
@@ -40,7 +40,7 @@ def _random_rows(spark, n=120, d=7, seed=3):
 @pytest.mark.parametrize("smoothing", [0.1, 1.0, 10.0])
 def test_fold_models_match_mllib(spark, smoothing):
     df = _random_rows(spark)
-    models = NB.fit_fold_models(df, 4, [smoothing], 7)
+    models = NB.fit_fold_models(df, range(4), [smoothing], 7)
     scored = NB.score_folds(df, models, 4, 7).orderBy("row_id").collect()
     for k in range(4):
         train = df.where(F.col("fold") != k).select("label", array_to_vector("x").alias("features"))
