@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.operators import comparison as CP
 from foldwise.operators import folds as FO
 from foldwise.operators import logs as L
 from foldwise.operators import metrics as M
@@ -492,6 +493,28 @@ def comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.report_from_fold_metrics(keys, folds, read_table(spark, data_dir, "fit_times"))
 
 
+def classifier_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which classifiers of a logged run differ by more than chance, per metric."""
+    folds = write_scratch(spark, fold_metrics(spark, data_dir), "fold-metrics")
+    return CP.classifier_significance(folds, M.best_params(M.cv_mean_metrics(folds)), K)
+
+
+def mean_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ROC curve of every logged cross-validation, averaged over its folds; rows are
+    ranked by probability where an estimator has one for every row."""
+    checkpoint_root(spark)
+    rows = write_scratch(spark, M.scored_rows(_scores(spark, data_dir), ["probability"]), "scored-rows")
+    complete = rows.groupBy(*M.RUN_KEYS).agg((F.count("probability") == F.count(F.lit(1))).alias("complete"))
+    score = F.when(F.col("complete"), F.col("probability")).otherwise(F.col("raw_score"))
+    counts = M.score_counts(rows.join(complete, M.RUN_KEYS).withColumn("score", score), score_col="score")
+    return CP.mean_roc_curve(write_scratch(spark, counts, "score-counts"))
+
+
+def training_time_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The power of the feature count that each classifier's training time grows with."""
+    return L.training_time_growth(timing_mean(spark, data_dir))
+
+
 # ---------------------------------------------------------------- profiles
 
 
