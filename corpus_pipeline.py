@@ -7,6 +7,7 @@ the columns of the documents they were given.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,15 +35,22 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each text, and one row of each document."""
-    verdicts = exact_duplicates(spark, docs)
-    rest = _without(docs, verdicts)
-    repeated = verdicts.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return rest
-    return rest.join(repeated, "doc_id", "left_anti").unionByName(
-        rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    )
+    """One row of each text that is equal but for the case of A-Z.
+
+    Rows are told apart by text and doc_id, so different texts under one doc_id all stay.
+    A null text counts as empty; of texts that only rows without doc_id have, one stays.
+    """
+    doc_id = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    verdicts = exact_duplicates(spark, docs).groupBy(F.concat("text_sha256", doc_id).alias("__row"))
+    verdicts = Scratch(spark, "distinct-texts").table(verdicts.agg(F.max("kept").alias("kept"), F.count("*").alias("n")), "rows")
+    lower = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    rows = docs.withColumn("__row", F.concat(F.sha2(lower, 256), doc_id))
+    rest = rows.join(verdicts.where("NOT kept").select("__row").hint("shuffle_hash"), "__row", "left_anti")
+    repeated = verdicts.where("kept AND n > 1").select("__row")
+    if not repeated.isEmpty():
+        once = rest.join(repeated, "__row", "left_semi").dropDuplicates(["__row"])
+        rest = rest.join(repeated, "__row", "left_anti").unionByName(once)
+    return rest.select(docs.columns)
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
