@@ -133,6 +133,10 @@ def cross_validate(
                     timings.append((spec.name, held_out[0], time.perf_counter() - start))
                 persisted.append(fitted)
                 models = fitted if models is None else models.union(fitted)
+            if time_fits:
+                # One small table instead of one per fold, which scoring would read again and again.
+                models = models.coalesce(1).persist()
+                persisted.append(models)
             pred = NB.score_folds(frame, models, k * len(smoothing), n_features)
         else:
             vectors = MD.vectorised(frame).persist(StorageLevel.MEMORY_AND_DISK)
