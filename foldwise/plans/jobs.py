@@ -32,7 +32,6 @@ from foldwise.plans.cross_validation import cross_validate as run_cv
 from foldwise.plans.cross_validation import fold_table
 from foldwise.plans.sweep import run_sweep
 from foldwise.session import checkpoint_root, scratch_dir, write_scratch
-from foldwise.sources import report_io as R
 from foldwise.sources.tables import read_table
 
 SEED = 42
@@ -261,16 +260,17 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four classifiers under six metrics on shared folds, winners refitted."""
+    """The four classifiers under six metrics on shared folds, winners refitted.
+
+    The seconds of each estimator's fit per fold are kept as a table ``fit-seconds-...``
+    in the checkpoint folder.
+    """
     checkpoint_root(spark)
     table, frame = _folded_spectra(spark, data_dir)
     res = run_cv(frame, MD.default_estimators(), len(table.features), K, time_fits=True)
     seconds = spark.createDataFrame(res.timings, "estimator string, fold int, seconds double")
-    times = seconds.groupBy("estimator").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("fold", "seconds"))), lambda x: x.seconds).alias("fit_seconds")
-    )
-    rows = res.best.select("estimator", "metric", "param_index", "value").join(times, "estimator")
-    return _finish(res, rows)
+    write_scratch(spark, seconds, "fit-seconds")
+    return _finish(res, res.best.select("estimator", "metric", "param_index", "value"))
 
 
 def _repeated(spark: SparkSession, data_dir: str, counts, specs, repeats: int = 2, subsets: bool = True) -> DataFrame:
