@@ -1,19 +1,21 @@
 """Passages that near-duplicate a passage of another document.
 
-For each of a few hash functions a document's sequence of word shingles is cut into
+For each of a few hash functions a document's sequence of ten-word phrases is cut into
 *compact windows*: the smallest hash of a range splits it in two, as in a Cartesian
-tree, and every subsequence that lies in the range and holds that shingle has the
+tree, and every subsequence that lies in the range and holds that phrase has the
 same min-hash.  A document of n words has about 2n / t windows of at least t words.
-Two passages of similarity s get the same min-hash with probability s, so near-
-duplicate passages meet in windows with equal signatures; equal passages always do.
+Two passages that have a share s of their phrases in common get the same min-hash with
+probability s, so near-duplicate passages meet in windows with equal signatures; equal
+passages always do.  Phrases are longer than the shingles that passages are compared on,
+as common turns of five words stand in very many documents that share no passage.
 
 Windows with equal signatures are first joined with the one in the smallest document,
 which keeps candidates linear in the number of windows.  The overlap of the two windows
-around the common shingle bounds where the passages can be.  The bytes of these
+around the common phrase bounds where the passages can be.  The bytes of these
 intervals are then fetched and compared in full.
 
-The smallest document may hold the common shingle without the passage.  So windows
-whose common shingle lies in no passage found so far are compared with those of all
+The smallest document may hold the common phrase without the passage.  So windows
+whose common phrase lies in no passage found so far are compared with those of all
 smaller documents, block by block within tasks, which return passages only.
 """
 
@@ -28,12 +30,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from foldwise.llm.words import SHINGLE, SLICE_BYTES, WordList, mix, slices
+from foldwise.llm.words import SHINGLE, WordList, mix, slices
 from foldwise.session import Scratch
 
 HASHES = 3
 PASSAGE_WORDS = 50
 SIMILARITY = 0.8
+#: Words of the phrases that windows are cut by.
+PHRASE = 10
+#: Windows of one signature are compared in blocks of about so many bytes.
+BLOCK_BYTES = 1 << 21
+#: A word and the white space after it count as long beyond so many bytes.
+LONG_WORD = 16
 
 REPEATS = (
     "doc_id long, start long, end long, n_words long, "
@@ -67,15 +75,18 @@ def compact_windows(values: np.ndarray, cuts: np.ndarray, least: int) -> tuple[n
 
 
 def _windows(frames: Iterator[pd.DataFrame], passage_words: int, hashes: int) -> Iterator[pd.DataFrame]:
-    """signature, doc_id and, in bytes of the text: the common shingle and the ends of the window."""
+    """signature, doc_id and, in bytes of the text: the common phrase, the ends of the window, its long words."""
+    phrase = min(PHRASE, passage_words)
     for frame in slices(frames):
         words = WordList(frame["text"])
-        shingles, at = words.windows()
+        phrases, at = words.windows(phrase)
         cuts = np.searchsorted(at, words.offsets)
         doc_ids = frame["doc_id"].to_numpy()
+        steps = np.diff(words.starts, append=len(words.buffer))
+        long = np.concatenate(([0], np.cumsum(np.maximum(steps - LONG_WORD, 0))))
         for k in range(hashes):
-            values = mix(shingles ^ mix(np.array([k + 1], np.uint64)))
-            first, seed, last = compact_windows(values, cuts, passage_words - SHINGLE + 1)
+            values = mix(phrases ^ mix(np.array([k + 1], np.uint64)))
+            first, seed, last = compact_windows(values, cuts, passage_words - phrase + 1)
             text = np.searchsorted(cuts, seed, side="right") - 1
             base = words.text_starts[text]
             yield pd.DataFrame(
@@ -84,11 +95,20 @@ def _windows(frames: Iterator[pd.DataFrame], passage_words: int, hashes: int) ->
                     "doc_id": doc_ids[text],
                     "seed": words.starts[at[seed]] - base,
                     "first": words.starts[at[first]] - base,
-                    "last": words.ends[at[last] + SHINGLE - 1] - base,
+                    "last": words.ends[at[last] + phrase - 1] - base,
+                    "long": long[at[last] + phrase] - long[at[first]],
                 }
             )
 
 
+def _reach(bytes_there: F.Column, long_here: F.Column | str) -> F.Column:
+    """How far to read beside the common phrase, given how far the other text's window goes.
+
+    Edits may lengthen one side: half more is read, and this window's own long words besides.
+    """
+    return bytes_there + F.ceil(bytes_there / 2) + 64 + F.col(long_here)
+
+
 def _shared_run(text: np.ndarray, source: np.ndarray) -> int:
     """How many values the two begin with in common."""
     most, done, step = min(len(text), len(source)), 0, 64
@@ -217,8 +237,8 @@ def _fewest_distinct(values: np.ndarray, size: int) -> int:
 def _compared_in_block(frame: pd.DataFrame, passage_words: int, similarity: float) -> pd.DataFrame:
     """Passages of the windows on the side "open" that a smaller document on the other side has.
 
-    A window is done once its common shingle lies in a passage.  Any passage around that
-    shingle has ``enough`` shingles in common, so at least one besides the most frequent
+    A window is done once its common phrase lies in a passage.  Any passage around that
+    phrase has ``enough`` shingles in common, so at least one besides the most frequent
     ``enough - 1``.  Only windows that share such a one are looked at.
     """
     frame = frame.sort_values("open", ascending=False, kind="stable")
@@ -264,22 +284,20 @@ def _among_members(
     members = (
         members.join(spans, "doc_id", "left")
         .withColumn("open", F.expr("NOT coalesce(exists(spans, x -> x.start <= seed AND seed < x.end), false)"))
-        .select("signature", "doc_id", "seed", "first", "last", "open")
+        .select("signature", "doc_id", "seed", "first", "last", "long", "open")
     )
     members = scratch.table(members, "members")
 
-    def reach(side: F.Column) -> F.Column:
-        # As far as any open window, and a fifth more for edits.
-        most = F.max(F.when(F.col("open"), side))
-        return most + F.ceil(most / 5) + 64
+    def most(side: F.Column) -> F.Column:
+        return F.max(F.when(F.col("open"), side))
 
     groups = (
         members.groupBy("signature")
         .agg(
             F.min("doc_id").alias("lowest"),
-            F.max(F.when(F.col("open"), F.col("doc_id"))).alias("highest"),
-            reach(F.col("seed") - F.col("first")).alias("before"),
-            reach(F.col("last") - F.col("seed")).alias("after"),
+            most(F.col("doc_id")).alias("highest"),
+            most(F.col("seed") - F.col("first")).alias("before"),
+            most(F.col("last") - F.col("seed")).alias("after"),
         )
         .where("lowest < highest")
     )
@@ -288,16 +306,16 @@ def _among_members(
         .where("open OR doc_id < highest")
         .select(
             "signature", "doc_id", "seed", "open",
-            F.greatest("first", F.col("seed") - F.col("before")).cast("int").alias("first"),
-            F.least("last", F.col("seed") + F.col("after")).cast("int").alias("last"),
+            F.greatest("first", F.col("seed") - _reach(F.col("before"), "long")).cast("int").alias("first"),
+            F.least("last", F.col("seed") + _reach(F.col("after"), "long")).cast("int").alias("last"),
         ),
         "placed",
     )
     scratch.drop(members)
     size = F.col("last") - F.col("first")
     blocks = placed.groupBy("signature").agg(
-        F.ceil(F.sum(size) / SLICE_BYTES).alias("blocks"),
-        F.ceil(F.sum(F.when(F.col("open"), size)) / SLICE_BYTES).alias("open_blocks"),
+        F.ceil(F.sum(size) / BLOCK_BYTES).alias("blocks"),
+        F.ceil(F.sum(F.when(F.col("open"), size)) / BLOCK_BYTES).alias("open_blocks"),
     )
     parts = (
         placed.join(blocks, "signature")
@@ -346,7 +364,7 @@ def repeated_passages(
     windows = scratch.table(
         docs.mapInPandas(
             lambda frames: _windows(frames, passage_words, hashes),
-            "signature long, doc_id long, seed int, first int, last int",
+            "signature long, doc_id long, seed int, first int, last int, long int",
         ),
         "windows",
     )
@@ -369,22 +387,21 @@ def repeated_passages(
                 F.max("seed").alias("last_seed"),
                 F.max(F.col("seed") - F.col("first")).alias("before"),
                 F.max(F.col("last") - F.col("seed")).alias("after"),
+                F.max("long").alias("long"),
             ).alias("s")
         )
     )
     before = F.least(F.col("seed") - F.col("first"), F.col("s.before"))
     after = F.least(F.col("last") - F.col("seed"), F.col("s.after"))
-    # Edits may lengthen one side: a fifth more is read there.
-    before, after = (x + F.ceil(x / 5) + 64 for x in (before, after))
     pairs = (
         met.where("doc_id > source_doc_id")
         .join(sources, "signature")
         .groupBy("doc_id", "source_doc_id")
         .agg(
-            F.min(F.greatest("first", F.col("seed") - before)).alias("first"),
-            F.max(F.least("last", F.col("seed") + after)).alias("last"),
-            F.min(F.greatest("s.first", F.col("s.seed") - before)).alias("source_first"),
-            F.max(F.least("s.last", F.col("s.last_seed") + after)).alias("source_last"),
+            F.min(F.greatest("first", F.col("seed") - _reach(before, "long"))).alias("first"),
+            F.max(F.least("last", F.col("seed") + _reach(after, "long"))).alias("last"),
+            F.min(F.greatest("s.first", F.col("s.seed") - _reach(before, "s.long"))).alias("source_first"),
+            F.max(F.least("s.last", F.col("s.last_seed") + _reach(after, "s.long"))).alias("source_last"),
         )
     )
     pairs = scratch.table(pairs, "pairs")

@@ -126,7 +126,7 @@ def test_passages_that_the_smallest_document_lacks(spark):
     rng = np.random.default_rng(3)
     words = [f"w{i}" for i in range(100_000)]
     passage = list(rng.choice(words, 60))
-    phrases = [w for i in range(0, 56, 4) for w in [*passage[i : i + 8], *rng.choice(words, 60)]]
+    phrases = [w for i in range(0, 56, 4) for w in [*passage[i : i + 14], *rng.choice(words, 60)]]
     texts = {0: phrases, **{i: [*rng.choice(words, 70), *passage, *rng.choice(words, 70)] for i in (1, 2, 3)}}
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
     found = repeated_passages(spark, docs)
@@ -135,6 +135,22 @@ def test_passages_that_the_smallest_document_lacks(spark):
     assert [len(rest[i]) for i in range(4)] == [len(phrases), 200, 140, 140]
 
 
+@pytest.mark.parametrize("new", ["new", "x" * 3000])
+def test_edited_passages_are_found(spark, new):
+    """Made-up documents, two for each passage of 60 words, of which one word is replaced in the second."""
+    rng = np.random.default_rng(8)
+    words = [f"w{i}" for i in range(100_000)]
+    texts = []
+    for _ in range(150):
+        passage = list(rng.choice(words, 60))
+        edited = [*passage[:30], new, *passage[31:]]
+        texts += [[*rng.choice(words, 40), *x, *rng.choice(words, 300)] for x in (passage, edited)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {(r.source_doc_id, r.doc_id) for r in repeated_passages(spark, docs).collect() if r.n_words == 60}
+    want = {(i, i + 1) for i in range(0, 300, 2)}
+    assert found <= want and len(found) >= 0.9 * len(want)
+
+
 def test_passage_whose_opening_also_stands_earlier():
     """Made-up shingles: the passage's first 11 also stand further up in the source."""
     passage, other = np.arange(56, dtype=np.uint64), np.arange(1000, 1200, dtype=np.uint64)
