@@ -53,8 +53,14 @@ def compact_windows(values: np.ndarray, cuts: np.ndarray, least: int) -> tuple[n
     """First, smallest and last position of each window of at least ``least`` values.
 
     ``cuts`` are the bounds of the texts within ``values``.  All windows of one depth
-    of the Cartesian trees are split at once.  Ties go to the first position.
+    of the Cartesian trees are split at once.  Ties go to the first position, and a
+    value over and over, as in a text that repeats a word, splits a window only once.
     """
+    new = np.append(True, values[1:] != values[:-1])[: len(values)]
+    new[cuts[cuts < len(values)]] = True
+    starts = np.flatnonzero(new)
+    ends = np.append(starts[1:], len(values)) - 1
+    values, cuts = values[starts], np.searchsorted(starts, cuts)
     n = len(values)
     width = np.uint64(max(1, int(n).bit_length()))
     ranked = (values >> width << width) | np.arange(n, dtype=np.uint64)
@@ -63,13 +69,15 @@ def compact_windows(values: np.ndarray, cuts: np.ndarray, least: int) -> tuple[n
     first, last = cuts[:-1], cuts[1:] - 1
     found = []
     while True:
-        wide = last - first + 1 >= least
+        some = first <= last
+        first, last = first[some], last[some]
+        wide = ends[last] - starts[first] + 1 >= least
         first, last = first[wide], last[wide]
         if not len(first):
             break
         bounds = np.column_stack((first, last + 1)).ravel()
         middle = (np.minimum.reduceat(ranked, bounds)[::2] & mask).astype(np.int64)
-        found.append((first, middle, last))
+        found.append((starts[first], starts[middle], ends[last]))
         first, last = np.column_stack((first, middle + 1)).ravel(), np.column_stack((middle - 1, last)).ravel()
     return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.empty(0, np.int64),) * 3
 
