@@ -247,7 +247,8 @@ def _compared_in_block(frame: pd.DataFrame, passage_words: int, similarity: floa
 
     A window is done once its common phrase lies in a passage.  Any passage around that
     phrase has ``enough`` shingles in common, so at least one besides the most frequent
-    ``enough - 1``.  Only windows that share such a one are looked at.
+    ``enough - 1``.  Only windows that share such a one are looked at, and only if they
+    have as much in common as any passage of theirs needs.
     """
     frame = frame.sort_values("open", ascending=False, kind="stable")
     n, doc_ids = int(frame["open"].sum()), frame["doc_id"].to_numpy()
@@ -259,13 +260,19 @@ def _compared_in_block(frame: pd.DataFrame, passage_words: int, similarity: floa
     order = np.argsort(values)
     values, owner = values[order], owner[order]
     least, found = passage_words - SHINGLE + 1, []
+
+    def needed(shingles: np.ndarray) -> int:
+        return max(1, int(np.ceil(similarity * _fewest_distinct(shingles, least) - 1e-9)))
+
+    there = [parts.of(k) for k in range(n, len(frame))]
+    needed_there = np.array([needed(x) if len(x) >= least else len(x) + 1 for x in there])
     for i, seed in enumerate(frame["seed"].to_numpy()[:n]):
         own = parts.of(i)
         if len(own) < least:
             continue
         at = int(np.searchsorted(parts.starts[parts.cuts[i] : parts.cuts[i + 1]], seed))
         around = own[max(0, min(at, len(own) - 1) - least + 1) : at + least]
-        enough = max(1, int(np.ceil(similarity * _fewest_distinct(around, least) - 1e-9)))
+        enough = needed(around)
         own = np.unique(own)
         first = np.searchsorted(values, own)
         count = np.searchsorted(values, own, side="right") - first
@@ -275,7 +282,7 @@ def _compared_in_block(frame: pd.DataFrame, passage_words: int, similarity: floa
         common = np.bincount(owner[hits], minlength=len(others))
         near = np.flatnonzero((common > 0) & (doc_ids[n:] < doc_ids[i]))
         for k in near[np.argsort(-common[near], kind="stable")]:
-            if len(np.intersect1d(own, others[k], assume_unique=True)) < enough:
+            if len(np.intersect1d(own, others[k], assume_unique=True)) < max(enough, needed_there[k]):
                 continue
             passages = list(parts.matched(i, n + k, passage_words, similarity))
             found += [(doc_ids[i], *x[:3], doc_ids[n + k], *x[3:]) for x in passages]
