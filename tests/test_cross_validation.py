@@ -61,3 +61,14 @@ def test_two_estimators_of_one_class_stay_apart(spark, folded):
 def test_duplicate_names_rejected(folded):
     with pytest.raises(ValueError):
         cross_validate(folded, [MD.naive_bayes("a"), MD.linear_svc("a")], 6, 5)
+
+
+def test_results_do_not_carry_the_plans_of_the_steps_before(spark):
+    rows = [(i, float(i % 2), [float(i % 7), float(i % 3)], i // 2 % 5) for i in range(40)]
+    folded = spark.createDataFrame(rows, "row_id bigint, label double, x array<double>, fold int")
+    res = cross_validate(folded, [MD.naive_bayes()], 2, 5, refit=False, time_fits=True)
+    for table in (res.predictions, res.fold_metrics):
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+        assert "Join" not in plan and "InMemoryRelation" not in plan
+    assert res.predictions.count() == 40
+    res.release()
