@@ -72,3 +72,13 @@ def test_results_do_not_carry_the_plans_of_the_steps_before(spark):
         assert "Join" not in plan and "InMemoryRelation" not in plan
     assert res.predictions.count() == 40
     res.release()
+
+
+def test_folds_fitted_together_predict_like_folds_fitted_in_turn(spark):
+    rows = [(i, float(i % 2), [float(i % 7 + 3 * (i % 2)), float(i % 3)], i // 2 % 5) for i in range(60)]
+    vectors = MD.vectorised(spark.createDataFrame(rows, "row_id bigint, label double, x array<double>, fold int").coalesce(1))
+    together, in_turn = (
+        {r["row_id"]: r["raw_score"] for r in MD.fit_mllib_folds(MD.linear_svc(), vectors, 5, 2, parallelism=n)[0].collect()}
+        for n in (5, 1)
+    )
+    assert together == pytest.approx(in_turn) and len(together) == 60
