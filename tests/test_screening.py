@@ -7,6 +7,8 @@ import random
 
 import pytest
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import SparseVector
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
 from foldwise.operators import folds as FO
@@ -97,3 +99,13 @@ def test_usable_screens(spark):
             (5, "s", "Tumor", [1]), (6, "s", "Tumor", [1, None]), (7, "s", "Control", [1, -1])]
     table = spark.createDataFrame(rows, "screen_id long, site string, diagnosis string, x array<int>")
     assert {r.row_id: r.label for r in screening.usable_screens(table, 2).collect()} == {1: 1.0, 2: 0.0, 3: None, 4: None}
+
+
+def test_parity_hands_mostly_empty_rows_over_sparsely(spark, monkeypatch):
+    given = []
+    fit = CrossValidator.fit
+    monkeypatch.setattr(CrossValidator, "fit", lambda self, rows: given.append(rows) or fit(self, rows))
+    rows = [(i, float(i % 2), [0.0] * 30 + [float(1 + i % 3), float(1 + 2 * (i % 2))], i // 2 % 5) for i in range(20)]
+    folded = spark.createDataFrame(rows, "row_id bigint, label double, x array<double>, fold int")
+    assert [r["agree"] for r in screening.parity(folded, 32, smoothing=(1.0,)).collect()] == [True]
+    assert isinstance(given[0].first()["features"], SparseVector)
