@@ -1,31 +1,30 @@
 """Fold metrics and timing summaries maintained while the logs keep arriving.
 
 Both jobs are Structured Streaming queries over a folder of Parquet files
-that grows as records are exported.  Each keeps only a sufficient statistic
-as streaming state and publishes it per micro-batch:
+that grows as records are exported.  Each publishes a sufficient statistic of
+every micro-batch and needs no streaming state, whose commits would cost far more
+than the records of a batch:
 
 * Fold metrics keep the few columns of each held-out row that metrics need.
   Rows count however late they arrive, and repeated exports are told by their
-  key when the table is read, so the stream itself needs no state.  Failed
-  scorings are left out.
-* Timing summaries keep, per fold of a fit, the highest attempt that has
-  seconds.  A maximum is unchanged by repeats, so repeated records need no
-  deduplication state, and a retry arriving after its failed attempt simply
-  replaces it.
-
-``foreachBatch`` writes every updated state row under its micro-batch id with
+  key when the table is read.  Failed scorings are left out.
+* Timing summaries keep, per fold of a fit, the highest attempt of the batch that
+  has seconds.  The maximum over all batches is unchanged by repeats, and a retry
+  arriving after its failed attempt simply replaces it.
+
+``foreachBatch`` writes these rows under their micro-batch id with
 overwrite, so a batch replayed after a failure rewrites the same files
 instead of adding to them; the checkpoint records which files were consumed,
-so a stop and restart neither loses nor double-counts records.  The published
-tables are read back with the latest batch winning per key, and the final
-metrics are computed by the batch operators.
+so a stop and restart neither loses nor double-counts records.  The final
+metrics are computed from the published tables by the batch operators.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,27 +35,23 @@ from foldwise.sources.tables import FIT_TIMES_SCHEMA, HOLDOUT_SCORES_SCHEMA
 FOLD_KEYS = ["run_id", "estimator", "n_features", "repeat", "fold"]
 
 
-def _publisher(table_dir: str):
+def _publisher(table_dir: str, summary: Callable[[DataFrame], DataFrame]):
     def publish(batch: DataFrame, batch_id: int) -> None:
         (
-            batch.write.mode("overwrite")
+            summary(batch).write.mode("overwrite")
             .parquet(os.path.join(table_dir, f"batch_id={int(batch_id)}"))
         )
 
     return publish
 
 
-def _latest(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFrame:
-    """Per key, the row of the latest micro-batch that updated it."""
-    df = spark.read.option("basePath", table_dir).parquet(table_dir)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return df.withColumn("__r", F.row_number().over(w)).where("__r = 1").drop("__r", "batch_id")
-
-
-def _run(query_df: DataFrame, state_dir: str, table: str, available_now: bool, max_files: int | None) -> StreamingQuery:
+def _run(
+    query_df: DataFrame, state_dir: str, table: str, available_now: bool,
+    summary: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> StreamingQuery:
     writer = (
         query_df.writeStream.outputMode("update")
-        .foreachBatch(_publisher(os.path.join(state_dir, table)))
+        .foreachBatch(_publisher(os.path.join(state_dir, table), summary))
         .option("checkpointLocation", os.path.join(state_dir, f"{table}_checkpoint"))
     )
     if available_now:
@@ -81,7 +76,7 @@ def start_fold_metrics_stream(
     rows = reader.parquet(source_dir)
     ok = rows.where(F.col("prediction").isNotNull() & F.col("raw_score").isNotNull())
     narrow = ok.select(*M.GROUP_KEYS, "sample_id", "label", "prediction", "raw_score")
-    return _run(narrow, state_dir, "scored_rows", available_now, max_files_per_trigger)
+    return _run(narrow, state_dir, "scored_rows", available_now)
 
 
 def current_score_counts(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -98,6 +93,12 @@ def current_fold_metrics(spark: SparkSession, state_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- timings
 
 
+def _best_attempts(fits: DataFrame) -> DataFrame:
+    """Per fold of a fit its highest attempt that has seconds; both are null if none has."""
+    success = F.when(F.col("seconds").isNotNull(), F.struct("attempt", "seconds"))
+    return fits.groupBy(*FOLD_KEYS).agg(F.max(success).alias("best")).select(*FOLD_KEYS, "best.attempt", "best.seconds")
+
+
 def start_timing_stream(
     spark: SparkSession,
     source_dir: str,
@@ -110,13 +111,10 @@ def start_timing_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     fits = reader.parquet(source_dir).where(F.col("stage") == F.lit("fit"))
-    success = F.when(F.col("seconds").isNotNull(), F.struct(F.col("attempt"), F.col("seconds")))
-    per_fold = fits.groupBy(*FOLD_KEYS).agg(F.max(success).alias("best"))
-    flat = per_fold.select(*FOLD_KEYS, F.col("best.seconds").alias("seconds"))
-    return _run(flat, state_dir, "fold_fits", available_now, max_files_per_trigger)
+    return _run(fits.select(*FOLD_KEYS, "attempt", "seconds"), state_dir, "fold_fits", available_now, _best_attempts)
 
 
 def current_timing_mean(spark: SparkSession, state_dir: str) -> DataFrame:
     """T4 of everything that has arrived so far."""
-    folds = _latest(spark, os.path.join(state_dir, "fold_fits"), FOLD_KEYS)
+    folds = _best_attempts(spark.read.parquet(os.path.join(state_dir, "fold_fits")))
     return L.timing_mean(folds.withColumn("stage", F.lit("fit")))

@@ -58,3 +58,15 @@ def test_timing_stream_equals_batch(spark, sf001):
     got = S.current_timing_mean(spark, state)
     expected = L.timing_mean(L.resolve_fit_times(times))
     assert _sorted(got) == _sorted(expected)
+
+
+def test_timing_stream_keeps_no_state_between_batches(spark):
+    """A retry and a repeat of an earlier record arrive in later batches; records made up for the test."""
+    src, state = scratch_dir(spark, "src"), scratch_dir(spark, "state")
+    columns = "run_id long, estimator string, n_features int, repeat int, fold int, stage string, attempt int, seconds double"
+    for i, (attempt, seconds) in enumerate([(1, 9.0), (3, 4.0), (2, None), (1, 9.0)]):
+        rows = [(1, "nb", 10, 0, 0, "fit", attempt, seconds), (1, "nb", 10, 0, i + 1, "fit", 1, 2.0)]
+        spark.createDataFrame(rows, columns).coalesce(1).write.parquet(os.path.join(src, f"chunk={i:03d}"))
+        S.start_timing_stream(spark, src, state).awaitTermination()
+    assert [(r["t4"], r["n_folds"]) for r in S.current_timing_mean(spark, state).collect()] == [(2.4, 5)]
+    assert not os.path.exists(os.path.join(state, "fold_fits_checkpoint", "state"))
