@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from foldwise.operators import folds as FO
 from foldwise.operators import metrics as M
 from foldwise.operators import models as MD
+from foldwise.operators import naive_bayes as NB
+from foldwise.plans import cross_validation as CV
 from foldwise.plans.cross_validation import cross_validate
+from foldwise.session import write_scratch
 
 
 @pytest.fixture(scope="module")
@@ -82,3 +85,23 @@ def test_folds_fitted_together_predict_like_folds_fitted_in_turn(spark):
         for n in (5, 1)
     )
     assert together == pytest.approx(in_turn) and len(together) == 60
+
+
+def test_features_stay_where_they_are_when_rows_get_their_folds(spark, folded):
+    # Written tables, so that the plan has no exchange of its own; Spark itself would broadcast nothing.
+    rows, folds = (write_scratch(spark, folded.select("row_id", c), "test") for c in ("x", "fold"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = CV.with_folds(rows, folds, 150)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert joined.count() == 150
+
+
+def test_fitted_models_reach_spark_without_python_workers(spark, folded):
+    models = NB.fit_fold_models(folded, range(5), [1.0], 6)
+    assert "ExistingRDD" not in models._jdf.queryExecution().executedPlan().toString()
+    assert models.count() == 10
