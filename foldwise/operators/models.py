@@ -31,6 +31,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.session import collect_garbage
+
 NAIVE_BAYES = "naive_bayes"
 RANDOM_FOREST = "random_forest"
 LINEAR_SVC = "linear_svc"
@@ -167,6 +169,7 @@ def fit_mllib_folds(spec: EstimatorSpec, vectors: DataFrame, k: int, n_features:
     the wall time of each fold's grid fit (materialised data, so the timer
     covers fitting only).  An iterative fit is a long row of short jobs, so
     ``parallelism`` folds at a time fill the cluster; their seconds then overlap.
+    Before each fit, or each set of them, the driver's garbage is collected.
     """
     estimator = build_mllib(spec, n_features)
     maps = param_maps(estimator, spec.grid)
@@ -177,8 +180,11 @@ def fit_mllib_folds(spec: EstimatorSpec, vectors: DataFrame, k: int, n_features:
         models = estimator.fit(vectors.where(F.col("fold") != F.lit(fold)), maps)
         return models, time.perf_counter() - start
 
+    fitted: list[tuple[list[Model], float]] = []
     with ThreadPoolExecutor(parallelism) as pool:
-        fitted = list(pool.map(fit, range(k)))
+        for first in range(0, k, parallelism):
+            collect_garbage(vectors.sparkSession)
+            fitted += pool.map(fit, range(first, min(first + parallelism, k)))
     parts, seconds = [], [s for _, s in fitted]
     for fold, (models, _) in enumerate(fitted):
         valid = vectors.where(F.col("fold") == F.lit(fold))

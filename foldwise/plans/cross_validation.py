@@ -29,7 +29,7 @@ from foldwise.operators import metrics as M
 from foldwise.operators import models as MD
 from foldwise.operators import naive_bayes as NB
 from foldwise.operators.prepare import DataValidationError
-from foldwise.session import Scratch
+from foldwise.session import Scratch, collect_garbage
 
 # Bytes of packed features per partition, at least, when reading the written frame.
 TARGET_PARTITION_BYTES = 32 * 1024 * 1024
@@ -118,6 +118,7 @@ def cross_validate(
     others fit theirs at the same time.  With ``time_fits`` all fit them one by one.
     """
     MD.check_unique_names(specs)
+    collect_garbage(folded.sparkSession)
     persisted: list[DataFrame] = []
     scratch = Scratch(folded.sparkSession, "cross-validation")
     frame = folded.select("row_id", "label", "x", "fold")

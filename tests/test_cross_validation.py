@@ -105,3 +105,13 @@ def test_fitted_models_reach_spark_without_python_workers(spark, folded):
     models = NB.fit_fold_models(folded, range(5), [1.0], 6)
     assert "ExistingRDD" not in models._jdf.queryExecution().executedPlan().toString()
     assert models.count() == 10
+
+
+@pytest.mark.parametrize("time_fits", [False, True])
+def test_garbage_is_collected_before_fits(folded, monkeypatch, time_fits):
+    collected = []
+    for module in (CV, MD):
+        monkeypatch.setattr(module, "collect_garbage", lambda _, name=module.__name__: collected.append(name))
+    specs = [MD.naive_bayes(), MD.random_forest(num_trees=1)]
+    cross_validate(folded, specs, 6, 5, refit=False, time_fits=time_fits).release()
+    assert collected == [CV.__name__] + [MD.__name__] * (5 if time_fits else 1)
