@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -17,7 +18,7 @@ from foldwise.llm.near_duplicates import near_duplicates
 from foldwise.llm.packing import END_ID, packed_documents
 from foldwise.llm.quality_rules import fit_quality, quality_rules
 from foldwise.llm.repeated_passages import matched_passages, repeated_passages, without_passages
-from foldwise.llm.segmentation import PieceLattice, segmentations, words_of
+from foldwise.llm.segmentation import SHORT_WORD, PieceLattice, segmentations, words_of
 from foldwise.llm.sharding import even_tree, sharded
 from foldwise.llm.tokens import encoder, ranks_path, token_counts
 from foldwise.llm.tool_calls import _steps, linked_tool_calls
@@ -198,6 +199,17 @@ def test_segmentation_finds_the_best_of_all(spark, odd_docs):
         assert r.decoded == (text[r.doc_id] or "") and r.scores == sorted(r.scores, reverse=True)
 
 
+def test_words_searched_together_are_segmented_as_alone():
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("aeinrst  .é\n☃語", k=rng.randint(1, 90))) for _ in range(300)]
+    together, alone = PieceLattice(model), PieceLattice(model)
+    together.learn([None, "", *texts])
+    short = {word for text in texts for word in words_of(text) if len(word) <= SHORT_WORD}
+    assert together._known == {word: alone._first(word) for word in short}
+    assert [together.segment(text) for text in texts] == [alone.segment(text) for text in texts]
+
+
 def test_quality_rules(spark, odd_docs, sf01):
     docs, labels = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "labels"))
     learned = fit_quality(docs, labels.where("doc_id % 2 = 0"))
