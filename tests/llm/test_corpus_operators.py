@@ -204,7 +204,7 @@ def test_words_searched_together_are_segmented_as_alone():
     rng = random.Random(3)
     texts = ["".join(rng.choices("aeinrst  .é\n☃語", k=rng.randint(1, 90))) for _ in range(300)]
     together, alone = PieceLattice(model), PieceLattice(model)
-    together.learn([None, "", *texts])
+    together.learn(map(words_of, [None, "", *texts]))
     short = {word for text in texts for word in words_of(text) if len(word) <= SHORT_WORD}
     assert together._known == {word: alone._first(word) for word in short}
     assert [together.segment(text) for text in texts] == [alone.segment(text) for text in texts]
